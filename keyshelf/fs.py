@@ -38,6 +38,36 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def glob_partition_values(spark: SparkSession, pattern: str, column: str) -> list[int]:
+    """Integer values of partition folder ``column=<v>`` among paths matching a glob."""
+    p, fs = _jpath(spark, pattern)
+    found = fs.globStatus(p) or []
+    out = []
+    for st in found:
+        q = st.getPath()
+        while q is not None and not q.getName().startswith(column + "="):
+            q = q.getParent()
+        if q is not None:
+            out.append(int(q.getName().split("=", 1)[1]))
+    return sorted(set(out))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Qualified path, size and modification time of a file or folder's files."""
+    p, fs = _jpath(spark, path)
+    st = fs.getFileStatus(p)
+    if st.isDirectory():
+        it = fs.listFiles(p, True)
+        size, mtime = 0, 0
+        while it.hasNext():
+            f = it.next()
+            size += f.getLen()
+            mtime = max(mtime, f.getModificationTime())
+    else:
+        size, mtime = st.getLen(), st.getModificationTime()
+    return f"{fs.makeQualified(p).toString()}|{size}|{mtime}"
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Create a small text file.  Without ``overwrite`` an existing file is an error,
     which makes the create an atomic commit point for versioned metadata."""

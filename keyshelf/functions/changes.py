@@ -26,9 +26,14 @@ PAYLOAD = ["descr", "dept", "salary", "hired", "tags"]
 ROW_COLUMNS = ["id", "name", *PAYLOAD, "version", "updated_at"]
 
 
+def strip(c: Column) -> Column:
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def norm_op(col: str | Column = "op") -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(strip(c))
 
 
 def invalid_reason() -> Column:

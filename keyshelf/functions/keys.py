@@ -15,6 +15,7 @@ be shorter than the key).  A bound whose fields are all None is open.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from functools import reduce
 
 from pyspark.sql import Column
@@ -80,20 +81,35 @@ def in_range(cols: Sequence, start=None, end=None, casts=None) -> Column:
 def route(cols: Sequence, splits: Sequence[Sequence], casts=None) -> Column:
     """The range id of a key: the number of split points ``<=`` the key.
 
-    ``splits`` must be in ascending key order.  The expression is a balanced
-    tree of CASE WHEN nodes, so each row does about log2(k) comparisons and
-    no shuffle or join is needed; ``k`` split points give ranges ``0..k``.
+    ``splits`` must be in ascending key order; ``k`` split points give
+    ranges ``0..k``.  The split points travel as one constant array (data,
+    not generated code), and each row runs a binary search over it:
+    ``ceil(log2(k + 1))`` struct comparisons, nulls first, with no shuffle
+    or join.  Generated code stays the same size for any number of split
+    points, so whole-stage code generation never falls back.
     """
-    cols = list(cols)
-
-    def build(lo: int, hi: int) -> Column:
-        # keys here are known to satisfy splits[lo-1] <= key < splits[hi] ; answer in [lo, hi]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2  # key >= splits[mid-1]  <=> range >= mid
-        return F.when(key_ge(cols, splits[mid - 1], casts), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(splits)).cast("int")
+    cols = [_col(c) for c in cols]
+    if not splits:
+        return F.lit(0)
+    n = len(cols)
+    casts = list(casts or [None] * n)
+    names = [f"k{i}" for i in range(n)]
+    arr = F.array(*[
+        F.struct(*[_lit(s[i], casts[i]).alias(names[i]) for i in range(n)]) for s in splits
+    ])
+    key = F.struct(*[c.cast(t).alias(nm) if t else c.alias(nm) for c, t, nm in zip(cols, casts, names)])
+    steps = max(1, math.ceil(math.log2(len(splits) + 1)))
+
+    def step(acc, _i):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = ((lo + hi + 1) / 2).cast("int")
+        found = key >= F.element_at(arr, mid)
+        nxt = F.when(found, F.struct(mid.alias("lo"), hi.alias("hi"))).otherwise(
+            F.struct(lo.alias("lo"), (mid - 1).alias("hi")))
+        return F.when(lo >= hi, acc).otherwise(nxt)
+
+    init = F.struct(F.lit(0).alias("lo"), F.lit(len(splits)).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"].cast("int")
 
 
 def range_bounds(splits: Sequence[Sequence], range_id: int):

@@ -24,7 +24,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,6 +182,37 @@ def read_sorted(spark: SparkSession, folder: str, schema: StructType | None = No
     return spark.read.schema(schema).parquet(*files).where(in_range(key, start, end, casts))
 
 
+def global_positions(df: DataFrame, order: Sequence[str], pos_col: str = "pos",
+                     partitions: int | None = None) -> DataFrame:
+    """``df`` in one total order (ascending, nulls first) with 1-based positions.
+
+    The rows are range-partitioned and sorted per partition; each row's
+    index inside its partition comes from ``monotonically_increasing_id``
+    (partition number in the high bits).  The sorted rows are checkpointed to
+    the shared folder so the sampled partition bounds stay fixed, then only
+    the per-partition row counts (one row per partition) are aggregated into
+    offsets and broadcast back.  No step gathers the rows in one task.
+    """
+    spark = df.sparkSession
+    from keyshelf.session import checkpoint_root
+
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    ranked = (
+        df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    out = ranked.join(F.broadcast(offsets), "_pid").withColumn(pos_col, F.col("_off") + local + 1)
+    return out.drop("_pid", "_mono", "_off")
+
+
 def sized_files(manifest: DataFrame, cap: int) -> DataFrame:
     """Per written file: its row count, the cap and whether the count keeps it."""
     return manifest.select(

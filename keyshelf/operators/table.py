@@ -30,13 +30,16 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from keyshelf import fs
 from keyshelf.functions.keys import in_range, route
 
 LOG = "_log"
 
+# Types a hidden bookkeeping column may have.
+_HIDDEN_TYPES = {"bigint": LongType(), "boolean": BooleanType()}
+
 
 class KeyError_(ValueError):
     """A load was rejected because a key field was null or a key repeated."""
@@ -68,6 +71,19 @@ class KeyedTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self.desc["schema"])
 
+    @property
+    def hidden(self) -> list[str]:
+        """Bookkeeping columns stored beside the rows (change state, tombstones)."""
+        return [h[0] for h in self.desc.get("hidden", [])]
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The schema of the data files: the table's columns, then hidden ones."""
+        sch = StructType(list(self.schema.fields))
+        for name, typ in self.desc.get("hidden", []):
+            sch = sch.add(name, _HIDDEN_TYPES[typ], True)
+        return sch
+
     @property
     def ranges(self) -> dict[int, str]:
         return {int(k): v for k, v in self.desc["ranges"].items()}
@@ -110,21 +126,30 @@ class KeyedTable:
 
     # ---- reading ----------------------------------------------------------
     def read(self, ranges: Iterable[int] | None = None, with_range_id: bool = False,
-             columns: Sequence[str] | None = None) -> DataFrame:
+             columns: Sequence[str] | None = None, with_state: bool = False) -> DataFrame:
         """Rows of the current version, optionally only some ranges.
 
         Ranges are selected by partition filters, so unselected range folders
-        are pruned at planning time and never opened.
+        are pruned at planning time and never opened.  Tombstones (rows kept
+        only to remember a delete) are hidden unless ``with_state`` is set,
+        which also returns the hidden bookkeeping columns.
         """
         current = self.ranges
         wanted = sorted(current) if ranges is None else sorted(set(int(r) for r in ranges) & set(current))
         cols = list(columns) if columns else [f.name for f in self.schema.fields]
+        if with_state:
+            cols += [h for h in self.hidden if h not in cols]
+        full = self.stored_schema
         if not wanted:
-            sch = StructType([self.schema[c] for c in cols])
+            sch = StructType([full[c] for c in cols])
             df = self.spark.createDataFrame([], sch)
             return df.withColumn("range_id", F.lit(None).cast("int")) if with_range_id else df
         gens = sorted({current[r] for r in wanted})
-        df = self.spark.read.schema(self.schema).parquet(self.root)
+        # Name the range folders directly: only they are listed and opened.
+        paths = [f"{self.root}/range_id={r}/gen={current[r]}" for r in wanted]
+        df = self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+        if "_deleted" in self.hidden and not with_state:
+            df = df.where(F.col("_deleted").isNull() | ~F.col("_deleted"))
         pairs = F.lit(False)
         for g in gens:
             rs = [r for r in wanted if current[r] == g]
@@ -146,7 +171,7 @@ class KeyedTable:
     def _write_ranges(self, rows: DataFrame) -> dict[int, str]:
         """Write rows (with range_id) as a new generation; return range -> gen."""
         gen = "g" + uuid.uuid4().hex[:16]
-        cols = [f.name for f in self.schema.fields]
+        cols = [f.name for f in self.schema.fields] + [h for h in self.hidden if h in rows.columns]
         out = (
             rows.select(*cols, "range_id")
             .repartitionByRange("range_id", *self.key)
@@ -154,20 +179,17 @@ class KeyedTable:
             .withColumn("gen", F.lit(gen))
         )
         out.write.mode("append").partitionBy("range_id", "gen").parquet(self.root)
-        written = {}
-        for n in fs.list_names(self.spark, self.root):
-            if n.startswith("range_id=") and fs.exists(self.spark, f"{self.root}/{n}/gen={gen}"):
-                written[int(n.split("=", 1)[1])] = gen
-        return written
+        return {r: gen for r in fs.glob_partition_values(self.spark, f"{self.root}/range_id=*/gen={gen}", "range_id")}
 
-    def replace_ranges(self, rows: DataFrame, touched: Iterable[int]) -> "KeyedTable":
+    def replace_ranges(self, rows: DataFrame, touched: Iterable[int], **extra) -> "KeyedTable":
         """Replace the rows of the ``touched`` ranges by ``rows`` (which carry
-        ``range_id``); touched ranges left without rows drop out of the layout."""
+        ``range_id``); touched ranges left without rows drop out of the layout.
+        ``extra`` descriptor fields are committed in the same version."""
         touched = set(int(t) for t in touched)
         written = self._write_ranges(rows) if touched else {}
         ranges = {r: g for r, g in self.ranges.items() if r not in touched}
         ranges.update({r: g for r, g in written.items() if r in touched})
-        return self._commit(ranges={str(k): v for k, v in sorted(ranges.items())})
+        return self._commit(ranges={str(k): v for k, v in sorted(ranges.items())}, **extra)
 
 
 def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
