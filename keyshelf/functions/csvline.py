@@ -15,7 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: "quoted, with "" for a quote" or an unquoted run without " and ,
-FIELD = r'("(?:[^"]|"")*"|[^",]*)'
+# Possessive quantifiers keep the JVM's regex engine from recursing once per
+# character, so fields of many kilobytes cannot overflow the task's stack.
+FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def line_pattern(n_fields: int) -> str:

@@ -86,6 +86,30 @@ def upsert(table: KeyedTable, rows: DataFrame) -> KeyedTable:
     return _merge(table, changes, versioned=False)
 
 
+def upsert_ranked(table: KeyedTable, rows: DataFrame, rank: list[str], extra: dict | None = None) -> KeyedTable:
+    """Insert or replace rows by key, keeping per key the row with the greatest
+    ``rank`` columns (stored and new rows compete alike).
+
+    ``rank`` columns are table columns, so the ordering survives across
+    calls: applying rows out of order, or twice, gives the same table.
+    """
+    key = table.key
+    cols = [f.name for f in table.schema.fields]
+    body = [c for c in cols if c not in key]
+    touched = touched_ranges(table, rows)
+    if not touched:
+        return table._commit(**(extra or {}))
+    stored = table.read(ranges=touched, with_range_id=True).select(*key, "range_id", *body)
+    new = table.route(rows.select(*cols)).select(*key, "range_id", *body)
+    merged = (
+        stored.unionByName(new)
+        .groupBy(*key, "range_id")
+        .agg(F.max_by(F.struct(*body), F.struct(*rank)).alias("_r"))
+        .select(*key, "range_id", *[F.col("_r." + c).alias(c) for c in body])
+    )
+    return table.replace_ranges(merged, touched, **(extra or {}))
+
+
 def delete_keys(table: KeyedTable, keys: DataFrame) -> KeyedTable:
     """Remove every row whose full key is in ``keys`` (matched by column name).
 
