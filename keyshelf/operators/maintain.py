@@ -32,6 +32,15 @@ def touched_ranges(table: KeyedTable, keys: DataFrame) -> list[int]:
     return sorted(r[0] for r in table.route(keys.select(*table.key)).select("range_id").distinct().collect())
 
 
+def _rank(version, seq, source: int, versioned: bool):
+    """Order of competing rows of one key: (version, change_seq, source) when
+    versioned, else the source alone (stored 0 below changed 1)."""
+    src = F.lit(source).alias("src")
+    if versioned:
+        return F.struct(version.alias("version"), seq.alias("seq"), src)
+    return F.struct(src)
+
+
 def _merge(table: KeyedTable, changes: DataFrame, versioned: bool, extra: dict | None = None) -> KeyedTable:
     """Apply change rows (table columns plus ``op`` and ``change_seq``)."""
     key = table.key
@@ -46,14 +55,12 @@ def _merge(table: KeyedTable, changes: DataFrame, versioned: bool, extra: dict |
     deleted = F.coalesce(F.col("_deleted"), F.lit(False)) if state else F.lit(False)
     old = stored.select(
         *key, "range_id", *payload, seq.alias("_seq"), deleted.alias("_deleted"),
-        (F.struct(F.col("version"), F.coalesce(seq, F.lit(_MIN_LONG)), F.lit(0)) if versioned
-         else F.struct(F.lit(0))).alias("_rank"),
+        _rank(F.col("version"), F.coalesce(seq, F.lit(_MIN_LONG)), 0, versioned).alias("_rank"),
     )
     new = table.route(changes).select(
         *key, "range_id", *payload, F.col("change_seq").alias("_seq"),
         (F.col("op") == "DELETE").alias("_deleted"),
-        (F.struct(F.col("version"), F.col("change_seq"), F.lit(1)) if versioned
-         else F.struct(F.lit(1))).alias("_rank"),
+        _rank(F.col("version"), F.col("change_seq"), 1, versioned).alias("_rank"),
     )
     body = [*payload, "_seq", "_deleted"]
     merged = (

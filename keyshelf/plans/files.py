@@ -111,7 +111,7 @@ def staged_request_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 STAGED_RANGE_SQL = """
 SELECT id, name FROM key_requests WHERE table_name = 'EMP' AND kind = 'key'
-  AND (id > 3 OR (id = 3 AND name >= 'ha')) AND (id < 7 OR (id = 7 AND name < 'qf'))
+  AND (id > 3 OR (id = 3 AND name >= 'ha')) AND (id < 7 OR (id = 7 AND (name IS NULL OR name < 'qf')))
 """
 
 

@@ -43,11 +43,12 @@ KEY_RANGES_SQL = """
 WITH s AS (SELECT split_no, split_id, split_name FROM region_splits),
 r AS (SELECT 0 AS range_id UNION ALL SELECT split_no FROM s),
 e AS (SELECT id, name, """ + RANGE_OF_KEY_SQL.format(t="emp") + """ AS range_id FROM emp),
-st AS (SELECT range_id, arg_min((id, name), (id, name)) AS f, arg_max((id, name), (id, name)) AS l,
+st AS (SELECT range_id, arg_min(id, (id, name)) AS f_id, arg_min(name, (id, name)) AS f_name,
+              arg_max(id, (id, name)) AS l_id, arg_max(name, (id, name)) AS l_name,
               count(*) AS n FROM e GROUP BY range_id)
 SELECT r.range_id::INTEGER AS range_id, a.split_id AS start_id, a.split_name AS start_name,
        b.split_id AS end_id, b.split_name AS end_name,
-       st.f.id AS first_id, st.f.name AS first_name, st.l.id AS last_id, st.l.name AS last_name,
+       st.f_id AS first_id, st.f_name AS first_name, st.l_id AS last_id, st.l_name AS last_name,
        coalesce(st.n, 0) AS n_rows
 FROM r LEFT JOIN s a ON a.split_no = r.range_id LEFT JOIN s b ON b.split_no = r.range_id + 1
 LEFT JOIN st ON st.range_id = r.range_id
