@@ -94,9 +94,11 @@ def route(cols: Sequence, splits: Sequence[Sequence], casts=None) -> Column:
     n = len(cols)
     casts = list(casts or [None] * n)
     names = [f"k{i}" for i in range(n)]
-    arr = F.array(*[
-        F.struct(*[_lit(s[i], casts[i]).alias(names[i]) for i in range(n)]) for s in splits
-    ])
+    # The split points are written as one SQL array literal: building them
+    # column by column would cost one driver round trip per value.
+    arr = F.expr("array(" + ", ".join(
+        "named_struct(" + ", ".join(f"'{nm}', {_sql_literal(v, t)}" for nm, v, t in zip(names, s, casts)) + ")"
+        for s in splits) + ")")
     key = F.struct(*[c.cast(t).alias(nm) if t else c.alias(nm) for c, t, nm in zip(cols, casts, names)])
     steps = max(1, math.ceil(math.log2(len(splits) + 1)))
 
@@ -112,6 +114,19 @@ def route(cols: Sequence, splits: Sequence[Sequence], casts=None) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"].cast("int")
 
 
+def _sql_literal(v, cast: str | None) -> str:
+    """A Python key value as a Spark SQL literal of the key column's type."""
+    if v is None:
+        text = "NULL"
+    elif isinstance(v, bool):
+        text = "true" if v else "false"
+    elif isinstance(v, (int, float)):
+        text = repr(v)
+    else:
+        text = "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"CAST({text} AS {cast})" if cast else text
+
+
 def range_bounds(splits: Sequence[Sequence], range_id: int):
     """(start, end) bounds of a range; None marks an open end."""
     start = splits[range_id - 1] if range_id > 0 else None
