@@ -198,14 +198,19 @@ def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
 
 
 def _route_value(splits: list[list], key: Sequence, end: bool = False) -> int:
-    """Range id of a key given as Python values (nulls first)."""
+    """Range id of a key given as Python values (nulls first).
+
+    With ``end`` the key is an exclusive upper bound: when it equals the
+    start of its range, no key of that range lies below it, and the range
+    before is the last one needed.
+    """
     from keyshelf.functions.keys import sort_key
 
-    k = sort_key(list(key) + [None] * (len(splits[0]) - len(key)) if splits else key)
-    n = 0
-    for s in splits:
-        if sort_key(s) <= k:
-            n += 1
+    width = len(splits[0]) if splits else len(key)
+    k = sort_key(list(key) + [None] * (width - len(key)))
+    n = sum(1 for s in splits if sort_key(s) <= k)
+    if end and n > 0 and sort_key(splits[n - 1]) == k:
+        n -= 1
     return n
 
 
