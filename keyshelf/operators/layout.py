@@ -90,6 +90,9 @@ def write_sorted(df: DataFrame, folder: str, key: Sequence[str] | None = None,
     """
     spark = df.sparkSession
     key = list(key or df.columns)
+    # Microsecond timestamps with min/max statistics, standard (non-legacy) Parquet.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.parquet.writeLegacyFormat", "false")
     n = df.count()
     cap = rows_per_file(n)
     sid = uuid.uuid4().hex[:16]

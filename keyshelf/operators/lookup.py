@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from keyshelf.functions.keys import route
 from keyshelf.operators.table import KeyedTable, _route_value
+from keyshelf.session import keep
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -52,7 +53,9 @@ def lookup(table: KeyedTable | DataFrame, keys: DataFrame, key: Sequence[str] |
     """
     if isinstance(table, KeyedTable):
         key = table.key
-        ks = distinct_keys(keys, key)
+        # Checkpointed, so range pruning and the join see the same keys and
+        # the key source is read once.
+        ks = keep(distinct_keys(keys, key))
         rows = table.read(ranges=ranges_of(table, ks) if prune else None)
         cols = [f.name for f in table.schema.fields]
     else:
@@ -86,7 +89,7 @@ def lookup_prefix(table: KeyedTable, prefixes: DataFrame, columns: Sequence[str]
     columns = list(columns)
     if columns != table.key[: len(columns)]:
         raise ValueError(f"{columns} is not a leading part of the key {table.key}")
-    ks = distinct_keys(prefixes, columns)
+    ks = keep(distinct_keys(prefixes, columns))
     rows = table.read(ranges=prefix_ranges(table, ks, len(columns)))
     return rows.join(ks, columns, "left_semi").select(*[f.name for f in table.schema.fields])
 
@@ -106,7 +109,7 @@ def lookup_text_prefix(table: KeyedTable | DataFrame, prefixes: DataFrame,
     else:
         key, rows = list(key), table
     lead, text = key[:-1], key[-1]
-    ps = distinct_keys(prefixes, key).withColumn("_len", F.length(text))
+    ps = keep(distinct_keys(prefixes, key).withColumn("_len", F.length(text)))
     lengths = sorted(r[0] for r in ps.select("_len").distinct().collect())
     if rows is None:
         rows = table.read(ranges=prefix_ranges(table, ps.select(*lead), len(lead)) if lead else None)

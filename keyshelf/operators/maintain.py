@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from keyshelf.operators.lookup import distinct_keys
 from keyshelf.operators.table import KeyedTable
+from keyshelf.session import keep
 
 _MIN_LONG = -(2 ** 63)
 
@@ -47,7 +48,10 @@ def _merge(table: KeyedTable, changes: DataFrame, versioned: bool, extra: dict |
     cols = [f.name for f in table.schema.fields]
     payload = [c for c in cols if c not in key]
     state = "_seq" in table.hidden
-    touched = touched_ranges(table, changes)
+    # Routed once and checkpointed: the touched ranges and the merge see the
+    # same changes, and the upstream reduction of the log is not re-run.
+    routed = keep(table.route(changes))
+    touched = sorted(r[0] for r in routed.select("range_id").distinct().collect())
     if not touched:
         return table._commit(**(extra or {}))
     stored = table.read(ranges=touched, with_state=True, with_range_id=True)
@@ -57,7 +61,7 @@ def _merge(table: KeyedTable, changes: DataFrame, versioned: bool, extra: dict |
         *key, "range_id", *payload, seq.alias("_seq"), deleted.alias("_deleted"),
         _rank(F.col("version"), F.coalesce(seq, F.lit(_MIN_LONG)), 0, versioned).alias("_rank"),
     )
-    new = table.route(changes).select(
+    new = routed.select(
         *key, "range_id", *payload, F.col("change_seq").alias("_seq"),
         (F.col("op") == "DELETE").alias("_deleted"),
         _rank(F.col("version"), F.col("change_seq"), 1, versioned).alias("_rank"),

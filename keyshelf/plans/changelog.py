@@ -22,7 +22,7 @@ from keyshelf.functions.changes import (
     winner_rows,
     winners,
 )
-from keyshelf.session import fresh_path
+from keyshelf.session import fresh_path, keep
 from keyshelf.sources.catalog import store_table
 
 # Shared SQL: the first delivery of each change and the valid ones among them.
@@ -70,8 +70,12 @@ WHERE NOT (upper(trim(op)) IN ('UPSERT', 'DELETE') AND id IS NOT NULL
 
 def split_valid_changes(changes: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the changes that cannot be applied, with their reason, to
-    ``quarantine_path`` and return the valid first deliveries."""
-    first = first_deliveries(changes).withColumn("reason", invalid_reason())
+    ``quarantine_path`` and return the valid first deliveries.
+
+    The first deliveries are checkpointed once, so the log is reduced a
+    single time for both outputs and for every later use of the valid ones.
+    """
+    first = keep(first_deliveries(changes).withColumn("reason", invalid_reason()))
     first.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     return first.where(F.col("reason").isNull()).drop("reason").withColumn("op", norm_op())
 

@@ -64,3 +64,14 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the work folder."""
     return workspace(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def keep(df):
+    """``df`` materialized to the shared checkpoint folder, its lineage cut.
+
+    Used where one result feeds several jobs (range pruning and a join, a
+    quarantine and a merge), so it is computed once and every consumer sees
+    the same rows, and a lost executor does not force recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
