@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from keyshelf.operators.lookup import distinct_keys, lookup, prefix_ranges
 from keyshelf.operators.ranges import choose_splits

@@ -8,7 +8,6 @@ which outlives the returned (lazy) DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyshelf.operators.layout import (
@@ -139,5 +138,3 @@ def emp_by_staged_keys(spark: SparkSession, folder: str) -> DataFrame:
     stage_keys(requested(spark, folder).select("id", "name"), target)
     return read_by_key_folder(keyed_table(spark, folder), target, KEY_SCHEMA)
 
-
-__all__ = ["F"]

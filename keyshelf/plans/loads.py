@@ -103,7 +103,7 @@ def load_emp_lines(lines: DataFrame, root: str, splits: list[list], quarantine:
 
 
 # ---------------------------------------------------------------- jobs on the store
-# Oracle SQL: the same parsing with DuckDB's regular expressions.
+# The same parsing as plain SQL (RE2 regular expressions), stating the results for tests.
 _F = '("(?:[^"]|"")*"|[^",]*)'
 _LINE = "^" + ",".join([_F] * 6) + "$"
 
