@@ -6,10 +6,10 @@ carries only the table's columns in the table's order.
 
 On a keyed table the key set is first routed to ranges; only the distinct
 range ids travel to the driver (at most one per range) and the table is read
-from those range folders alone.  Inside each range the semi join lets
-Spark choose the strategy: a broadcast join when the key set is estimated
-below ``spark.sql.autoBroadcastJoinThreshold`` (Spark's own size check), a
-sort-merge join otherwise, with adaptive execution splitting skewed keys.
+from those range folders alone.  The same pass measures the key set's size
+in bytes; a key set proven below ``spark.sql.autoBroadcastJoinThreshold`` is
+broadcast, so the table side is never shuffled.  A larger key set joins by
+sort-merge, with adaptive execution splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -37,10 +37,39 @@ def distinct_keys(keys: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.select(*key).where(_not_null(key)).distinct()
 
 
+def key_bytes(cols: Sequence[str]) -> Column:
+    """Bytes of one key row: 8 per fixed-width field, the UTF-8 length of text fields."""
+    return reduce(lambda a, b: a + b, [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8
+                                       for c in cols])
+
+
 def ranges_of(table: KeyedTable, keys: DataFrame) -> list[int]:
     """Distinct range ids of a key set (full keys), present in the table's layout."""
-    ids = table.route(keys).select("range_id").distinct().collect()
-    return sorted(set(r[0] for r in ids) & set(table.ranges))
+    return routed_stats(table, keys)[0]
+
+
+def routed_stats(table: KeyedTable, keys: DataFrame) -> tuple[list[int], int]:
+    """Range ids of a key set in the table's layout, and the key set's size in bytes.
+
+    One aggregation: a row per range reaches the driver."""
+    per = table.route(keys).groupBy("range_id").agg(F.sum(key_bytes(table.key)).alias("b")).collect()
+    return sorted(set(r[0] for r in per) & set(table.ranges)), int(sum(r[1] or 0 for r in per))
+
+
+def sized_for_broadcast(df: DataFrame, size: int) -> DataFrame:
+    """``df`` marked for broadcast when its measured ``size`` is within the join threshold."""
+    limit = byte_size(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return F.broadcast(df) if 0 <= size <= limit else df
+
+
+def byte_size(text: str) -> int:
+    """Bytes of a Spark size setting such as ``10485760b``, ``10m`` or ``-1``."""
+    t = str(text).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for u in sorted(units, key=len, reverse=True):
+        if t.endswith(u) and t[: -len(u)].lstrip("-").isdigit():
+            return int(t[: -len(u)]) * units[u]
+    return int(t)
 
 
 def lookup(table: KeyedTable | DataFrame, keys: DataFrame, key: Sequence[str] | None = None,
@@ -56,7 +85,9 @@ def lookup(table: KeyedTable | DataFrame, keys: DataFrame, key: Sequence[str] |
         # Checkpointed, so range pruning and the join see the same keys and
         # the key source is read once.
         ks = keep(distinct_keys(keys, key))
-        rows = table.read(ranges=ranges_of(table, ks) if prune else None)
+        ranges, size = routed_stats(table, ks)
+        rows = table.read(ranges=ranges if prune else None)
+        ks = sized_for_broadcast(ks, size)
         cols = [f.name for f in table.schema.fields]
     else:
         if not key:
@@ -91,6 +122,7 @@ def lookup_prefix(table: KeyedTable, prefixes: DataFrame, columns: Sequence[str]
         raise ValueError(f"{columns} is not a leading part of the key {table.key}")
     ks = keep(distinct_keys(prefixes, columns))
     rows = table.read(ranges=prefix_ranges(table, ks, len(columns)))
+    ks = sized_for_broadcast(ks, ks.agg(F.sum(key_bytes(columns))).first()[0] or 0)
     return rows.join(ks, columns, "left_semi").select(*[f.name for f in table.schema.fields])
 
 
@@ -110,7 +142,9 @@ def lookup_text_prefix(table: KeyedTable | DataFrame, prefixes: DataFrame,
         key, rows = list(key), table
     lead, text = key[:-1], key[-1]
     ps = keep(distinct_keys(prefixes, key).withColumn("_len", F.length(text)))
-    lengths = sorted(r[0] for r in ps.select("_len").distinct().collect())
+    per_len = ps.groupBy("_len").agg(F.sum(key_bytes(key)).alias("b")).collect()
+    lengths = sorted(r[0] for r in per_len)
+    ps = sized_for_broadcast(ps, int(sum(r[1] or 0 for r in per_len)))
     if rows is None:
         rows = table.read(ranges=prefix_ranges(table, ps.select(*lead), len(lead)) if lead else None)
     cols = [c for c in rows.columns if c != "range_id"]

@@ -1,6 +1,8 @@
 """Keyed tables: the two end-to-end lookup scenarios, by value, and the rules
 of lookups, range scans, layout and pruning."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from keyshelf.operators.lookup import lookup, lookup_prefix, lookup_text_prefix, multi_get
@@ -96,3 +98,27 @@ def test_descriptor_stores_schema_and_splits(spark, scratch):
     assert t2.version > t.version
     assert KeyedTable.open(spark, scratch).read().count() == 100
     assert KeyedTable.open(spark, scratch, version=t.version).read().count() == 1000
+
+
+def test_lookup_reads_only_ranges_holding_keys(spark, scratch):
+    df, _ = _people(spark)
+    t = create_table(df, scratch, ["id", "name"], [[20, ""], [40, ""], [60, ""]])
+    keys = spark.createDataFrame([(45, "n045-1"), (50, "n050-2")], "id bigint, name string")
+    out = lookup(t, keys)
+    assert out.count() == 2
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(range_id#\d+ = 2\)\]", plan), plan
+    assert "InMemoryFileIndex(1 paths)" in plan
+    # The two keys are measured small, so they are broadcast and the table is not shuffled.
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_projection_reads_only_requested_columns(spark):
+    import os
+
+    from conftest import data_dir
+    from keyshelf.plans.reads import emp_projection
+
+    df = emp_projection(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint,name:string,dept:string>" in plan
