@@ -121,13 +121,18 @@ def staged_keys_in_range(spark: SparkSession, folder: str, start=(3, "ha"), end=
     return read_sorted(spark, target, KEY_SCHEMA, list(start), list(end))
 
 
-def read_by_key_folder(table: KeyedTable, key_folder: str, key_schema: StructType) -> DataFrame:
+def read_by_key_folder(table: KeyedTable | str, key_folder: str, key_schema: StructType,
+                       spark: SparkSession | None = None, name: str = "main") -> DataFrame:
     """Rows of a keyed table whose full key is in a staged key folder.
 
-    The keys are read under ``key_schema``, deduplicated across the whole key
-    set, routed to the table's ranges, and joined against those ranges only.
-    An empty or missing key folder gives an empty result with the table's schema.
+    ``table`` is an open keyed table or the path of one (with ``spark`` and
+    the table ``name``).  The keys are read under ``key_schema``,
+    deduplicated across the whole key set, routed to the table's ranges, and
+    joined against those ranges only.  An empty or missing key folder gives
+    an empty result with the table's schema.
     """
+    if isinstance(table, str):
+        table = KeyedTable.open(spark, table, name)
     keys = read_sorted(table.spark, key_folder, key_schema)
     return lookup(table, distinct_keys(keys, table.key))
 

@@ -156,12 +156,9 @@ def hot_ids(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Leading key values carrying at least ``share`` of the change log's rows.
 
     Counts per id are combined map-side, so even an id holding a third of
-    the rows ships one partial count per task; the total is a one-row
-    aggregate joined in by broadcast.
+    the rows ships one partial count per task; the total is one number.
     """
     ch = store_table(spark, folder, "emp_changes").where(F.col("id").isNotNull())
+    total = ch.count()
     per = ch.groupBy("id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = ch.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    per = per.withColumn("_one", F.lit(1))
-    return per.join(F.broadcast(total), "_one").where(F.col("approx_rows") >= F.col("_n") * share) \
-        .select("id", "approx_rows")
+    return per.where(F.col("approx_rows") >= F.lit(total * share)).select("id", "approx_rows")
