@@ -1,8 +1,6 @@
 """Keyed tables: the two end-to-end lookup scenarios, by value, and the rules
 of lookups, range scans, layout and pruning."""
 
-import re
-
 from pyspark.sql import functions as F
 
 from keyshelf.operators.lookup import lookup, lookup_prefix, lookup_text_prefix, multi_get
@@ -107,8 +105,8 @@ def test_lookup_reads_only_ranges_holding_keys(spark, scratch):
     out = lookup(t, keys)
     assert out.count() == 2
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*\(range_id#\d+ = 2\)\]", plan), plan
-    assert "InMemoryFileIndex(1 paths)" in plan
+    # Only the folder of range 2 is listed.
+    assert "InMemoryFileIndex(1 paths)" in plan and "range_id=2/" in plan
     # The two keys are measured small, so they are broadcast and the table is not shuffled.
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
 
