@@ -8,6 +8,8 @@ same results in plain SQL over the store tables and serve as their tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -264,7 +266,8 @@ CUTOFF = "2026-07-01 00:00:00"
 def table_as_of(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """``emp`` after the changes whose first delivery arrived before ``cutoff`` (UTC)."""
     first = first_deliveries(changes_of(spark, folder))
-    counted = first.where(F.col("loaded_at") < F.to_timestamp(F.lit(cutoff)))
+    at = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    counted = first.where(F.col("loaded_at") < F.lit(at))
     valid = counted.where(invalid_reason().isNull()).withColumn("op", norm_op())
     from keyshelf.functions.changes import merge_winners
 
