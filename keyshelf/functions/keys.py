@@ -78,24 +78,52 @@ def in_range(cols: Sequence, start=None, end=None, casts=None) -> Column:
     return reduce(lambda a, b: a & b, terms) if terms else F.lit(True)
 
 
-def route(cols: Sequence, splits: Sequence[Sequence], casts=None) -> Column:
+def route(cols: Sequence, splits: Sequence[Sequence], casts=None, tree_limit: int = 2048) -> Column:
     """The range id of a key: the number of split points ``<=`` the key.
 
     ``splits`` must be in ascending key order; ``k`` split points give
-    ranges ``0..k``.  The split points travel as one constant array (data,
-    not generated code), and each row runs a binary search over it:
-    ``ceil(log2(k + 1))`` struct comparisons, nulls first, with no shuffle
-    or join.  Generated code stays the same size for any number of split
-    points, so whole-stage code generation never falls back.
+    ranges ``0..k``.  Up to ``tree_limit`` split points the id is a balanced
+    tree of ``CASE WHEN`` tests, each test a field-by-field tuple comparison,
+    so a row costs ``ceil(log2(k + 1))`` comparisons in generated code, with
+    no join or shuffle.  Beyond it (where the tree would outgrow generated
+    methods) the split points travel as one constant array and each row
+    binary-searches it.  Both are written as SQL text, one expression built
+    in a single call, whatever the number of split points.
     """
-    cols = [_col(c) for c in cols]
     if not splits:
         return F.lit(0)
+    names = [c if isinstance(c, str) else None for c in cols]
+    casts = list(casts or [None] * len(cols))
+    if len(splits) <= tree_limit and all(names):
+        return F.expr(_route_tree_sql(names, splits, casts)).cast("int")
+    return _route_search([_col(c) for c in cols], splits, casts)
+
+
+def _ge_sql(cols: Sequence[str], bound: Sequence, casts: Sequence) -> str:
+    """SQL text of ``key >= bound`` in tuple order, nulls first (null means false)."""
+    refs = [f"`{c}`" for c in cols]
+    last, v = refs[-1], bound[len(cols) - 1]
+    expr = "TRUE" if v is None else f"{last} >= {_sql_literal(v, casts[-1])}"
+    for c, v, t in reversed(list(zip(refs[:-1], bound, casts))):
+        gt = f"{c} IS NOT NULL" if v is None else f"{c} > {_sql_literal(v, t)}"
+        eq = f"{c} IS NULL" if v is None else f"{c} = {_sql_literal(v, t)}"
+        expr = f"({gt} OR ({eq} AND {expr}))"
+    return expr
+
+
+def _route_tree_sql(cols: Sequence[str], splits: Sequence[Sequence], casts: Sequence) -> str:
+    def build(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi + 1) // 2
+        return f"CASE WHEN {_ge_sql(cols, splits[mid - 1], casts)} THEN {build(mid, hi)} ELSE {build(lo, mid - 1)} END"
+
+    return build(0, len(splits))
+
+
+def _route_search(cols: Sequence[Column], splits: Sequence[Sequence], casts: Sequence) -> Column:
     n = len(cols)
-    casts = list(casts or [None] * n)
     names = [f"k{i}" for i in range(n)]
-    # The split points are written as one SQL array literal: building them
-    # column by column would cost one driver round trip per value.
     arr = F.expr("array(" + ", ".join(
         "named_struct(" + ", ".join(f"'{nm}', {_sql_literal(v, t)}" for nm, v, t in zip(names, s, casts)) + ")"
         for s in splits) + ")")
