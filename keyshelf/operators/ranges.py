@@ -45,10 +45,18 @@ def range_contents(rows: DataFrame, key: Sequence[str], bounds: DataFrame) -> Da
     )
 
 
-def choose_splits(df: DataFrame, key: Sequence[str], k: int, per_range: int = 400,
+ROWS_PER_RANGE = 4_000_000
+FEWEST_SPLITS = 15
+MOST_SPLITS = 2048
+
+
+def choose_splits(df: DataFrame, key: Sequence[str], k: int | None = None, per_range: int = 400,
                   seed: int = 17) -> list[list]:
     """``k`` split points that cut ``df`` into ``k + 1`` ranges of about equal size.
 
+    Without ``k`` the count follows the size: one range per ``ROWS_PER_RANGE``
+    rows, at least ``FEWEST_SPLITS`` and at most ``MOST_SPLITS`` split points.
+
     A Bernoulli sample of about ``per_range * (k + 1)`` keys (a bounded
     number, whatever the table size) is brought to the driver, sorted, and
     cut at its quantiles: each range's expected share is exact and its
@@ -57,6 +65,8 @@ def choose_splits(df: DataFrame, key: Sequence[str], k: int, per_range: int = 40
     """
     key = list(key)
     n = df.count()
+    if k is None:
+        k = min(MOST_SPLITS, max(FEWEST_SPLITS, math.ceil(n / ROWS_PER_RANGE) - 1))
     if n == 0 or k <= 0:
         return []
     want = per_range * (k + 1)

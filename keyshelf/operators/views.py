@@ -34,7 +34,7 @@ def view_rows(base_rows: DataFrame, by: Sequence[str], base_key: Sequence[str],
 
 
 def create_view(base: KeyedTable, root: str, by: Sequence[str], include: Sequence[str] = (),
-                where: str | None = None, n_splits: int = 15, name: str = "main") -> KeyedTable:
+                where: str | None = None, n_splits: int | None = None, name: str = "main") -> KeyedTable:
     """Build (or fully rebuild) a view of ``base`` keyed by ``by`` then the base key."""
     by, include = list(by), list(include)
     rows = view_rows(base.read(), by, base.key, include, where)
