@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyshelf.session import keep
+from keyshelf.llm.steps import settled
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbours of a node, then the smaller ones, to the smallest; the number of
     rounds grows with the logarithm of the components' size.
     """
-    edges = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    edges = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     seen = None
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != seen:
         seen = now
@@ -24,5 +24,5 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = keep(small.unionByName(lowest.withColumnRenamed("low", "b")).distinct())
+        edges = settled(small.unionByName(lowest.withColumnRenamed("low", "b")).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshelf.session import keep
+from keyshelf.llm.steps import settled
 
 DEPTH = 3  # leading tokens that lead to a leaf
 ALIKE = 0.7  # share of tokens that a line has in common with its leaf's template
@@ -38,7 +38,7 @@ def recurring_lines(docs: DataFrame, least: int, share: float) -> DataFrame:
     """``text_hash``, ``n_chars`` and ``lines``, the numbers of the lines of each text that recur."""
     lines = _lines(docs)
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf")
-    forms = keep(lines.select("leaf", "form", "origin").join(leaves, "leaf", "left_semi")
+    forms = settled(lines.select("leaf", "form", "origin").join(leaves, "leaf", "left_semi")
                  .groupBy("leaf", "form", "origin").agg(F.count("*").alias("n")))
 
     tokens = forms.groupBy("leaf", "form").agg(F.sum("n").alias("n")).select("leaf", "n", F.posexplode(F.split("form", " ")).alias("place", "token"))

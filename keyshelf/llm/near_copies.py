@@ -14,6 +14,7 @@ many comparisons as it has members, and no link is lost.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.components import components
+from keyshelf.llm.steps import settled
 from keyshelf.llm.words import FOLDED, run_numbers, word_numbers
-from keyshelf.session import keep
 
 # N-gram frequencies are kept by hash in this many counters.  They only set
 # the order in which n-grams are indexed, so their precision is no matter of
@@ -33,10 +34,14 @@ COUNTERS = 1 << 16
 _PARTS = 4
 
 
+def _all_grams(text: str | None, n_words: int) -> np.ndarray:
+    words = word_numbers((text or "").encode(), FOLDED)
+    return run_numbers(words, min(n_words, len(words))) if len(words) else words
+
+
 def _grams(text: str | None, n_words: int) -> np.ndarray:
     """The distinct n-grams of a text as sorted numbers; a shorter text is one n-gram, an empty one has none."""
-    words = word_numbers((text or "").encode(), FOLDED)
-    return np.unique(run_numbers(words, min(n_words, len(words)))) if len(words) else words
+    return np.unique(_all_grams(text, n_words))
 
 
 # Many texts are compared with the same leader one after the other.
@@ -51,8 +56,8 @@ def gram_frequencies(docs: DataFrame, n_words: int) -> np.ndarray:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount((_grams(text, n_words) % COUNTERS).astype(np.int64), minlength=COUNTERS)
+            slots = [np.zeros(0, dtype=np.uint16), *[(_all_grams(text, n_words) % COUNTERS).astype(np.uint16) for text in batch["text"]]]
+            total += np.bincount(np.concatenate(slots), minlength=COUNTERS)
         slots = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slots, "n": total[slots]})
 
@@ -88,7 +93,7 @@ def _suffix_parts(edits: np.ndarray, upto: int) -> list[list[int]]:
 
 
 def compare_with_leader(own: np.ndarray, leader: np.ndarray, percent: int) -> tuple:
-    """Whether two sets are similar, and the differences under which the first is to be indexed.
+    """Size of the first set, whether it resembles the second, and the differences under which it is to be indexed.
 
     Let a and b count the n-grams that a set lacks and adds against the leader.
     For a set x that is not similar to the leader, ``gap = percent * (|leader| + b) - 100 * (|leader| - a)``
@@ -111,7 +116,7 @@ def compare_with_leader(own: np.ndarray, leader: np.ndarray, percent: int) -> tu
         as_probe = -(-(gap + percent * other) // (100 + percent))
         probe = max(0, len(edits) - as_probe + 1)
     upto = max(base, probe)
-    return gap <= 0, gap, cost, base, probe, edits[:upto].view(np.int64), _suffix_parts(edits, upto)
+    return len(own), gap <= 0, gap, cost, base, probe, edits[:upto].view(np.int64), _suffix_parts(edits, upto)
 
 
 _COMPARED = "a bigint, b bigint, n int, linked boolean, gap bigint, cost bigint, base int, probe int, edits array<bigint>, rest array<array<int>>"
@@ -129,32 +134,36 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
-    rows = keep(_indexed(docs, n_words, percent, gram_frequencies(docs, n_words)))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "n", "prefix"))
-    sets = keep(rows.where("n > 0").groupBy("set_key").agg(F.count("*").alias("copies"), first.alias("r")).select(
-        F.monotonically_increasing_id().alias("set_no"), "set_key", "copies", "r.doc_id", "r.text_hash", "r.n", "r.prefix"))
-
-    grams = sets.select("set_no", "copies", F.explode("prefix").alias("gram"))
-    leaders = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.struct("copies", "set_no")).alias("top")).where("n > 1")
-    pairs = keep(
-        grams.join(leaders.select("gram", F.col("top.set_no").alias("b")), "gram").where("set_no != b")
+    rows = settled(_indexed(docs, n_words, percent, gram_frequencies(docs, n_words)).withColumn("row_no", F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row_no"))
+    sets = settled(rows.where("n > 0").groupBy("set_key").agg(F.count("*").alias("copies"), first.alias("row")).withColumn("set_no", F.col("row.row_no")))
+
+    # Only sets of similar size can be similar, so each is entered in the band of its size and in the next one.
+    band = F.floor(F.log("n") / (1.001 * math.log(100 / percent))).cast("int")
+    grams = rows.select(F.col("row_no").alias("set_no"), "n", "prefix").join(sets.select("set_no", "copies"), "set_no").select(
+        "set_no", "copies", "n", F.explode("prefix").alias("gram"))
+    often = grams.groupBy("gram").count().where("count > 1").select("gram")
+    shared = settled(grams.join(often, "gram", "left_semi").select("set_no", "copies", "gram", F.explode(F.array(band, band + 1)).alias("band")))
+    leaders = shared.groupBy("gram", "band").agg(F.count("*").alias("n"), F.max(F.struct("copies", "set_no")).alias("top")).where("n > 1")
+    pairs = settled(
+        shared.join(leaders.select("gram", "band", F.col("top.set_no").alias("b")), ["gram", "band"]).where("set_no != b")
         .select(F.col("set_no").alias("a"), "b").distinct())
 
     # The texts of compared sets, one for each set.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_no")).distinct()
-    wanted = sets.select("set_no", F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "n").join(wanted, "set_no")
+    wanted = sets.select("set_no", F.col("row.doc_id").alias("of_id"), F.col("row.text_hash").alias("of_hash")).join(wanted, "set_no")
     texts = docs.join(wanted, (F.col("text_hash") == F.col("of_hash")) & F.col("doc_id").eqNullSafe(F.col("of_id")))
-    texts = keep(texts.dropDuplicates(["set_no"]).select("set_no", "text", "n"))
+    texts = settled(texts.dropDuplicates(["set_no"]).select("set_no", "text"))
 
     def with_texts(some: DataFrame) -> DataFrame:
-        return some.join(texts.select(F.col("set_no").alias("a"), F.col("text").alias("one"), "n"), "a").join(
+        return some.join(texts.select(F.col("set_no").alias("a"), F.col("text").alias("one")), "a").join(
             texts.select(F.col("set_no").alias("b"), F.col("text").alias("other")), "b")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [compare_with_leader(_grams(x, n_words), _grams_again(y, n_words), percent) for x, y in zip(batch["one"], batch["other"])]
-            made = pd.DataFrame(found, columns=["linked", "gap", "cost", "base", "probe", "edits", "rest"])
-            yield pd.concat([batch[["a", "b", "n"]].reset_index(drop=True), made], axis=1)
+            made = pd.DataFrame(found, columns=["n", "linked", "gap", "cost", "base", "probe", "edits", "rest"])
+            yield pd.concat([batch[["a", "b"]].reset_index(drop=True), made], axis=1)
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,7 +171,7 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
                      for s, t in zip(batch["one"], batch["other"])]
             yield batch.loc[[100 * both >= percent * (total - both) for both, total in sizes], ["a", "b"]]
 
-    against = keep(with_texts(pairs).mapInPandas(compared, _COMPARED))
+    against = settled(with_texts(pairs).mapInPandas(compared, _COMPARED))
     edits = against.select("a", "b", "n", "gap", "cost", "base", "probe", F.posexplode(F.arrays_zip("edits", "rest")).alias("at", "e"))
     edits = edits.select("a", "b", "n", "gap", "cost", "base", "probe", "at", F.col("e.edits").alias("edit"), F.col("e.rest").alias("rest"))
     probe = edits.where("at < probe").select(F.col("a").alias("x"), "b", F.col("n").alias("x_n"), "gap", "edit", F.col("rest").alias("x_rest"))
@@ -175,15 +184,14 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
         .select(F.least("a", "x").alias("a"), F.greatest("a", "x").alias("b")).distinct())
     links = against.where("linked").select("a", "b").unionByName(with_texts(candidates).mapInPandas(verified, "a bigint, b bigint"))
 
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    rooted = sets.select("set_no", "set_key", row.alias("row")).join(components(links).withColumnRenamed("node", "set_no"), "set_no", "left")
+    rooted = sets.select("set_no", "set_key", "row").join(components(links).withColumnRenamed("node", "set_no"), "set_no", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_no"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("row").alias("first")), "root").select("set_key", "first")
     alone = F.col("n") == 0
     return rows.join(named, "set_key", "left").select(
         "doc_id", F.col("n").cast("bigint").alias("n_shingles"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
-        "text_hash", (alone | (F.col("first") == row)).alias("is_first"))
+        "text_hash", (alone | (F.col("first.row_no") == F.col("row_no"))).alias("is_first"))
 
 
 def without_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:

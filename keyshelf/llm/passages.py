@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.words import run_numbers, word_bounds, word_numbers
-from keyshelf.session import keep
+from keyshelf.llm.steps import settled
 
 # Words in the runs that minimisers are chosen from, at most.
 RUN = 12
@@ -109,7 +109,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     kmers = docs.select(*text, "text").mapInPandas(minimisers, "text_hash bigint, n_chars int, minimisers array<bigint>")
     kmers = kmers.select(*text, F.posexplode("minimisers").alias("no", "minimiser"))
     frequent = kmers.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
-    picked = keep(kmers.join(frequent, "minimiser").groupBy(*text).agg(
+    picked = settled(kmers.join(frequent, "minimiser").groupBy(*text).agg(
         F.collect_set(F.when(F.col("n") <= BUCKET, F.col("no"))).alias("few"),
         F.collect_set(F.when(F.col("n") > BUCKET, F.col("no"))).alias("many")))
 
