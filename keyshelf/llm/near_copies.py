@@ -151,9 +151,9 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
 
     # The texts of compared sets, one for each set.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_no")).distinct()
-    wanted = sets.select("set_no", F.col("row.doc_id").alias("of_id"), F.col("row.text_hash").alias("of_hash")).join(wanted, "set_no")
-    texts = docs.join(wanted, (F.col("text_hash") == F.col("of_hash")) & F.col("doc_id").eqNullSafe(F.col("of_id")))
-    texts = settled(texts.dropDuplicates(["set_no"]).select("set_no", "text"))
+    wanted = sets.select("set_no", F.xxhash64("row.doc_id").alias("id_hash"), F.col("row.text_hash").alias("text_hash")).join(wanted, "set_no")
+    hashes = ["text_hash", "id_hash"]
+    texts = settled(docs.withColumn("id_hash", F.xxhash64("doc_id")).join(wanted, hashes).dropDuplicates(hashes).select("set_no", "text"))
 
     def with_texts(some: DataFrame) -> DataFrame:
         return some.join(texts.select(F.col("set_no").alias("a"), F.col("text").alias("one")), "a").join(

@@ -6,19 +6,21 @@ import gc
 
 from pyspark.sql import DataFrame
 
-from keyshelf.session import keep
+from keyshelf.session import fresh_path
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """``frame`` as a checkpoint in the shared folder, with the shuffle files behind it given free.
+    """``frame`` as a table written to the shared folder, with the shuffle files behind it given free.
 
     Spark deletes the shuffle files of a finished step when the driver's
     garbage collector finds the step gone.  Left alone, a driver with little
     to do may not collect for half an hour, while the disks of all executors
     fill up.
     """
-    done = keep(frame)
+    spark = frame.sparkSession
+    path = fresh_path(spark, "steps")
+    frame.write.parquet(path)
     del frame
     gc.collect()
-    done.sparkSession.sparkContext._jvm.System.gc()
-    return done
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
