@@ -1,9 +1,9 @@
 """Near copies: sets of word n-grams joined by Jaccard similarity, without all pairs of a group.
 
 Texts with equal sets count as one.  Each set is indexed under its rarest
-n-grams, as many as any similar set must share one of (prefix filter).  The
-sets under one n-gram are compared with a leader, the most copied of them,
-rather than with each other.  Two sets that both resemble the leader are
+n-grams, as many as any similar set must share one of (prefix filter).  A few
+sets under one n-gram are compared with each other, more of them with a
+leader, the most copied one.  Two sets that both resemble the leader are
 linked through it.  If one of them does not, the two can only be similar when
 they differ from the leader in common n-grams, so those differences are
 indexed in turn, again by prefix, and length, position and suffix filters
@@ -31,6 +31,8 @@ from keyshelf.llm.words import FOLDED, run_numbers, word_numbers
 # the order in which n-grams are indexed, so their precision is no matter of
 # correctness.
 COUNTERS = 1 << 16
+# Sets that share an n-gram are compared with a leader if they are more than this, else with each other.
+SMALL = 8
 _PARTS = 4
 
 
@@ -69,7 +71,8 @@ def gram_frequencies(docs: DataFrame, n_words: int) -> np.ndarray:
 
 
 def _indexed(docs: DataFrame, n_words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """Of each text the size of its set, a key of the set and the n-grams it is indexed under, rarest first."""
+    """Of each text the size of its set, a key of the set, the n-grams it is indexed under, rarest first,
+    and how many of all n-grams fall in each of 32 parts of the number range."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -79,11 +82,12 @@ def _indexed(docs: DataFrame, n_words: int, percent: int, frequencies: np.ndarra
                 n = len(grams)
                 rare_first = grams[np.argsort(frequencies[grams % COUNTERS], kind="stable")]
                 prefix = rare_first[: n - -(-n * percent // 100) + 1]
-                found.append((n, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), prefix.view(np.int64)))
-            made = pd.DataFrame(found, columns=["n", "set_key", "prefix"])
+                parts = np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=32)
+                found.append((n, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), prefix.view(np.int64), parts))
+            made = pd.DataFrame(found, columns=["n", "set_key", "prefix", "parts"])
             yield pd.concat([batch[["doc_id", "text_hash"]].reset_index(drop=True), made], axis=1)
 
-    return docs.mapInPandas(rows, "doc_id bigint, text_hash bigint, n int, set_key binary, prefix array<bigint>")
+    return docs.mapInPandas(rows, "doc_id bigint, text_hash bigint, n int, set_key binary, prefix array<bigint>, parts array<int>")
 
 
 def _suffix_parts(edits: np.ndarray, upto: int) -> list[list[int]]:
@@ -144,13 +148,21 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
         "set_no", "copies", "n", F.explode("prefix").alias("gram"))
     often = grams.groupBy("gram").count().where("count > 1").select("gram")
     shared = settled(grams.join(often, "gram", "left_semi").select("set_no", "copies", "gram", F.explode(F.array(band, band + 1)).alias("band")))
-    leaders = shared.groupBy("gram", "band").agg(F.count("*").alias("n"), F.max(F.struct("copies", "set_no")).alias("top")).where("n > 1")
-    pairs = settled(
-        shared.join(leaders.select("gram", "band", F.col("top.set_no").alias("b")), ["gram", "band"]).where("set_no != b")
-        .select(F.col("set_no").alias("a"), "b").distinct())
+    buckets = shared.groupBy("gram", "band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "set_no")).alias("top")).where("size > 1")
+    members = settled(shared.join(buckets.select("gram", "band", "size", F.col("top.set_no").alias("top")), ["gram", "band"]))
+    pairs = settled(members.where((F.col("size") > SMALL) & (F.col("set_no") != F.col("top"))).select(F.col("set_no").alias("a"), F.col("top").alias("b")).distinct())
+
+    # The few sets of a small bucket are paired with each other; sizes of sets and of their parts rule most pairs out.
+    both = F.flatten(F.transform("m", lambda x: F.transform(F.filter("m", lambda y: y < x), lambda y: F.struct(y.alias("a"), x.alias("b")))))
+    direct = members.where(F.col("size") <= SMALL).groupBy("gram", "band").agg(F.collect_list("set_no").alias("m")).select(
+        F.explode(both).alias("p")).select("p.*").distinct()
+    for side in ("a", "b"):
+        direct = direct.join(rows.select(F.col("row_no").alias(side), F.col("n").alias(f"{side}_n"), F.col("parts").alias(f"{side}_parts")), side)
+    shareable = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    direct = settled(direct.where(shareable * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b"))
 
     # The texts of compared sets, one for each set.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_no")).distinct()
+    wanted = pairs.unionByName(direct).select(F.explode(F.array("a", "b")).alias("set_no")).distinct()
     wanted = sets.select("set_no", F.xxhash64("row.doc_id").alias("id_hash"), F.col("row.text_hash").alias("text_hash")).join(wanted, "set_no")
     hashes = ["text_hash", "id_hash"]
     texts = settled(docs.withColumn("id_hash", F.xxhash64("doc_id")).join(wanted, hashes).dropDuplicates(hashes).select("set_no", "text"))
@@ -181,7 +193,7 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
         probe.join(base, ["b", "edit"]).where("x != a")
         .where((F.col("n") * 100 >= F.col("x_n") * percent) & (F.col("x_n") * 100 >= F.col("n") * percent))
         .where(could_share * (100 + percent) >= F.col("gap") + F.col("cost"))
-        .select(F.least("a", "x").alias("a"), F.greatest("a", "x").alias("b")).distinct())
+        .select(F.least("a", "x").alias("a"), F.greatest("a", "x").alias("b")).unionByName(direct).distinct())
     links = against.where("linked").select("a", "b").unionByName(with_texts(candidates).mapInPandas(verified, "a bigint, b bigint"))
 
     rooted = sets.select("set_no", "set_key", "row").join(components(links).withColumnRenamed("node", "set_no"), "set_no", "left")
