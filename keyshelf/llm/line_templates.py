@@ -28,7 +28,7 @@ def _origin(lines: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
     lines = docs.select("text_hash", "n_chars", _origin(lines).alias("origin"), F.posexplode(lines).alias("line_no", "line"))
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^ ]*[0-9][^ ]*", "*")).otherwise(F.col("line"))
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^ 0-9]*+[0-9][^ ]*+", "*")).otherwise(F.col("line"))
     tokens = F.split("form", " ")
     return lines.where(F.trim("line") != "").withColumn("form", masked).withColumn(
         "leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)))
