@@ -45,6 +45,10 @@ class KeyError_(ValueError):
     """A load was rejected because a key field was null or a key repeated."""
 
 
+class ConflictError(RuntimeError):
+    """Two writers changed the same range of a table at the same time."""
+
+
 def _version_name(v: int) -> str:
     return f"v{v:08d}.json"
 
@@ -111,9 +115,18 @@ class KeyedTable:
         return KeyedTable(spark, root, name, json.loads(text))
 
     def _commit(self, **changes) -> "KeyedTable":
+        """Commit ``changes`` on top of the version this handle was opened at.
+
+        Versions that others committed since are merged in; a range or a
+        setting that both sides changed raises ``ConflictError``.  A table
+        created anew (version 0) replaces whatever is there.
+        """
         desc = dict(self.desc, **changes)
         versions = _versions(self.spark, self.root, self.name)
-        desc["version"] = (versions[-1] if versions else 0) + 1
+        newest = versions[-1] if versions else 0
+        if self.version and newest > self.version:
+            desc = merged_descriptor(self.desc, desc, KeyedTable.open(self.spark, self.root, self.name, newest).desc)
+        desc["version"] = newest + 1
         path = f"{self.root}/{LOG}/{self.name}/{_version_name(desc['version'])}"
         fs.write_text(self.spark, path, json.dumps(desc, sort_keys=True))
         return KeyedTable(self.spark, self.root, self.name, desc)
@@ -214,13 +227,29 @@ def _route_value(splits: list[list], key: Sequence, end: bool = False) -> int:
     return n
 
 
+def merged_descriptor(base: dict, mine: dict, theirs: dict) -> dict:
+    """Both sides' changes to ``base``, entry by entry for ranges and other maps."""
+    out = {}
+    for field in sorted({*mine, *theirs} - {"version"}):
+        was, own, other = base.get(field), mine.get(field), theirs.get(field)
+        if isinstance(own, dict) and isinstance(other, dict):
+            out[field] = merged_descriptor(was or {}, own, other)
+        elif own != was and other != was and own != other:
+            raise ConflictError(f"'{field}' was changed by another writer")
+        else:
+            value = own if own != was else other
+            if value is not None:
+                out[field] = value
+    return out
+
+
 def check_keys(df: DataFrame, key: Sequence[str]) -> dict:
     """Count rows with a null key field and keys held by more than one row."""
     null_any = F.lit(False)
     for k in key:
         null_any = null_any | F.col(k).isNull()
     stats = df.agg(F.sum(null_any.cast("long")).alias("n_null"), F.count(F.lit(1)).alias("n")).first()
-    repeated = df.where(~null_any).groupBy(*key).count().where("count > 1").limit(1).count()
+    repeated = df.where(~null_any).groupBy(*key).count().where("count > 1").count()
     return {"rows": int(stats["n"]), "null_keys": int(stats["n_null"] or 0), "repeated_keys": int(repeated)}
 
 

@@ -79,13 +79,13 @@ def get_listed_keys(spark: SparkSession, folder: str, keys=None) -> DataFrame:
 
 TYPED_VALUES_BY_ID_SQL = """
 SELECT * FROM typed_values WHERE row_id IN
-  (SELECT id FROM key_requests WHERE table_name = 'TYPED_VALUES' AND kind = 'key')
+  (SELECT id FROM key_requests WHERE table_name = 'TYPED_VALUES')
 """
 
 
 def typed_values_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the one-column-key table ``typed_values`` whose row_id is requested."""
-    keys = requested(spark, folder, "TYPED_VALUES").select(F.col("id").alias("row_id"))
+    keys = store_table(spark, folder, "key_requests").where("table_name = 'TYPED_VALUES'").select(F.col("id").alias("row_id"))
     return lookup(store_table(spark, folder, "typed_values"), keys, key=["row_id"])
 
 

@@ -34,8 +34,13 @@ from keyshelf.plans.loads import parse_lines
 EPOCH = "stream_epoch"
 
 
-def _done(table: KeyedTable, epoch: int) -> bool:
-    return table.desc.get(EPOCH, -1) >= epoch
+def _done(table: KeyedTable, stream: str, epoch: int) -> bool:
+    """Whether ``table`` holds this micro-batch; each stream, known by its checkpoint, has its own count."""
+    return table.desc.get(EPOCH, {}).get(stream, -1) >= epoch
+
+
+def _marker(table: KeyedTable, stream: str, epoch: int) -> dict:
+    return {EPOCH: {**table.desc.get(EPOCH, {}), stream: epoch}}
 
 
 def apply_change_stream(stream: DataFrame, table: KeyedTable, state: str, checkpoint: str,
@@ -53,7 +58,7 @@ def apply_change_stream(stream: DataFrame, table: KeyedTable, state: str, checkp
 
     def apply(batch: DataFrame, epoch: int) -> None:
         base = KeyedTable.open(spark, root, name)
-        if not _done(base, epoch):
+        if not _done(base, checkpoint, epoch):
             first = first_deliveries(batch)
             seen_path = f"{state}/seen"
             if fs.exists(spark, seen_path):
@@ -69,13 +74,13 @@ def apply_change_stream(stream: DataFrame, table: KeyedTable, state: str, checkp
                 # Keys and their rows before the change, kept until the view commits.
                 _write_epoch(win.select(*base.key), f"{state}/view_keys", epoch)
                 _write_epoch(lookup(base, win.select(*base.key)), f"{state}/view_old", epoch)
-            base = apply_versioned(base, win, extra={EPOCH: epoch})
+            base = apply_versioned(base, win, extra=_marker(base, checkpoint, epoch))
         if view_at is not None:
             v = KeyedTable.open(spark, *view_at)
-            if not _done(v, epoch):
+            if not _done(v, checkpoint, epoch):
                 keys = _read_epoch(spark, f"{state}/view_keys", epoch)
                 old_rows = _read_epoch(spark, f"{state}/view_old", epoch)
-                refresh_view(v, old_rows, lookup(base, keys))._commit(**{EPOCH: epoch})
+                refresh_view(v, old_rows, lookup(base, keys))._commit(**_marker(v, checkpoint, epoch))
 
     return _start(stream.writeStream.foreachBatch(apply), checkpoint, once)
 
@@ -120,7 +125,7 @@ def load_line_stream(stream: DataFrame, table: KeyedTable, quarantine: str, chec
 
     def load(batch: DataFrame, epoch: int) -> None:
         t = KeyedTable.open(spark, root, name)
-        if _done(t, epoch):
+        if _done(t, checkpoint, epoch):
             return
         parsed = parse_lines(batch).checkpoint()
         _write_epoch(parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"),
@@ -131,7 +136,7 @@ def load_line_stream(stream: DataFrame, table: KeyedTable, quarantine: str, chec
                      F.struct("file_name", "line_no")).alias("_w"))
         rows = best.select("id", "name", "_w.descr", "_w.dept", "_w.salary", "_w.hired",
                            F.col("_w.file_name").alias("src_file"), F.col("_w.line_no").alias("src_line"))
-        upsert_ranked(t, rows, ["src_file", "src_line"], extra={EPOCH: epoch})
+        upsert_ranked(t, rows, ["src_file", "src_line"], extra=_marker(t, checkpoint, epoch))
 
     return _start(stream.writeStream.foreachBatch(load), checkpoint, once)
 

@@ -120,3 +120,19 @@ def test_projection_reads_only_requested_columns(spark):
     df = emp_projection(spark, os.path.join(data_dir(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,name:string,dept:string>" in plan
+
+
+def test_two_writers_on_one_version(spark, scratch):
+    import pytest
+
+    from keyshelf.operators.maintain import upsert
+    from keyshelf.operators.table import ConflictError, KeyedTable, create_table
+
+    rows = lambda *r: spark.createDataFrame(list(r), "id bigint, version bigint")
+    table = create_table(rows((1, 1), (9, 1)), f"{scratch}/w", ["id"], [[5]])
+    one, two, late = (KeyedTable.open(spark, table.root) for _ in range(3))
+    upsert(one, rows((1, 2)))
+    upsert(two, rows((9, 2)))
+    assert sorted(tuple(r) for r in KeyedTable.open(spark, table.root).read().collect()) == [(1, 2), (9, 2)]
+    with pytest.raises(ConflictError):
+        upsert(late, rows((9, 3)))

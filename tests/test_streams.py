@@ -67,3 +67,15 @@ def test_request_stream_answers_each_pair_once(spark, scratch):
     q.awaitTermination()
     got = sorted((r["request_id"], r["id"], r["name"]) for r in spark.read.parquet(f"{scratch}/answers").collect())
     assert got == [(10, 1, "a"), (11, 1, "a"), (12, 4, "d")]
+
+
+def test_second_stream_on_a_table_applies_all_its_changes(spark, scratch):
+    table = create_table(_base(spark), f"{scratch}/t", ["id", "name"], [[2, ""]],
+                         extra={"hidden": [["_seq", "bigint"], ["_deleted", "boolean"]]})
+    for no, new_id in enumerate([20, 30]):
+        # Made-up changes, one for each stream.
+        rows = [(no + 1, 1, T, "UPSERT", new_id, "n", "d", "D01", Decimal(1), None, None, 3, T)]
+        spark.createDataFrame(rows, CHANGE).write.parquet(f"{scratch}/landing{no}")
+        stream = spark.readStream.schema(CHANGE).parquet(f"{scratch}/landing{no}")
+        apply_change_stream(stream, table, f"{scratch}/state{no}", f"{scratch}/cp{no}").awaitTermination()
+    assert {20, 30} <= {r.id for r in KeyedTable.open(spark, table.root).read().collect()}
