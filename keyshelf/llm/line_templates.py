@@ -34,14 +34,13 @@ def _lines(docs: DataFrame) -> DataFrame:
         "leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)))
 
 
-def recurring_lines(docs: DataFrame, least: int, share: float) -> DataFrame:
+def recurring_lines(docs: DataFrame, least: int) -> DataFrame:
     """``text_hash``, ``n_chars`` and ``lines``, the numbers of the lines of each text that recur."""
     lines = _lines(docs)
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf")
-    forms = settled(lines.select("leaf", "form", "origin").join(leaves, "leaf", "left_semi")
-                 .groupBy("leaf", "form", "origin").agg(F.count("*").alias("n")))
+    forms = settled(lines.select("leaf", "form", "origin").join(leaves, "leaf", "left_semi").distinct())
 
-    tokens = forms.groupBy("leaf", "form").agg(F.sum("n").alias("n")).select("leaf", "n", F.posexplode(F.split("form", " ")).alias("place", "token"))
+    tokens = forms.groupBy("leaf", "form").agg(F.count("*").alias("n")).select("leaf", "n", F.posexplode(F.split("form", " ")).alias("place", "token"))
     tokens = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
     common = tokens.groupBy("leaf", "place").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all"))
     common = common.withColumn("token", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.token")))
@@ -50,27 +49,26 @@ def recurring_lines(docs: DataFrame, least: int, share: float) -> DataFrame:
     same = F.size(F.filter(F.zip_with(F.split("form", " "), "template", lambda x, t: x == t["token"]), lambda x: x))
     belongs = same >= ALIKE * F.size("template")
     sorted_out = forms.join(template, "leaf").select(
-        "leaf", "form", "origin", "n", F.when(belongs, F.lit("")).otherwise(F.col("form")).alias("template"))
-    by_origin = sorted_out.groupBy("leaf", "template", "origin").agg(F.sum("n").alias("n"))
-    recurring = by_origin.groupBy("leaf", "template").agg(F.count("*").alias("origins"), F.sum("n").alias("n")).where(
-        (F.col("origins") >= least) & (F.col("origins") >= share * F.col("n")))
+        "leaf", "form", "origin", F.when(belongs, F.lit("")).otherwise(F.col("form")).alias("template"))
+    recurring = sorted_out.select("leaf", "template", "origin").distinct().groupBy("leaf", "template").agg(
+        F.count("*").alias("origins")).where(F.col("origins") >= least)
     dropped = sorted_out.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "form").distinct()
     return lines.select("text_hash", "n_chars", "line_no", "leaf", F.xxhash64("form").alias("form_hash")).join(
         dropped.select("leaf", F.xxhash64("form").alias("form_hash")), ["leaf", "form_hash"], "left_semi").groupBy(
         "text_hash", "n_chars").agg(F.collect_set("line_no").alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, least: int = 20, share: float = 0.25) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least: int = 20) -> DataFrame:
     """``docs`` without the lines whose template recurs, and with ``n_dropped``, the number of lines dropped.
 
-    A template recurs when documents of at least ``least`` origins hold it and
-    these are at least ``share`` of its occurrences, so lines that only copies
-    of one document have in common stay.  Empty lines stay; a text of recurring
+    A template recurs when documents of at least ``least`` origins hold it,
+    however often each does, so lines that only copies of one document have in
+    common stay.  Empty lines stay; a text of recurring
     lines alone becomes empty; a null text stays null.  Repeated rows stay.
     Input columns called ``text_hash``, ``n_chars`` and ``lines`` are safe.
     """
     hashes = {"text_hash": F.xxhash64("text"), "n_chars": F.length("text")}
-    found = recurring_lines(docs.select("text").withColumns(hashes), least, share)
+    found = recurring_lines(docs.select("text").withColumns(hashes), least)
     found = found.select(*[F.col(c).alias(f"found_{c}") for c in found.columns])
     joined = docs.join(found, (F.xxhash64(docs["text"]) == F.col("found_text_hash")) & (F.length(docs["text"]) == F.col("found_n_chars")), "left")
     left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains("found_lines", i)), "\n")

@@ -4,6 +4,17 @@ import random
 
 from keyshelf.llm.line_templates import drop_recurring_lines
 
+LICENSE = "All rights reserved by the house of letters"
+
+
+def invented_lines(rng: random.Random, n: int) -> list[str]:
+    return [" ".join("".join(rng.choices("abcdefghijkl", k=5)) for _ in range(12)) for _ in range(n)]
+
+
+def texts_left(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
 
 def test_recurring_lines(spark):
     rng = random.Random(3)
@@ -25,3 +36,10 @@ def test_recurring_lines(spark):
     assert [got[i].text for i in range(len(got))] == clean + others
     assert {got[i].n_dropped for i in range(40)} == {2}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_a_much_copied_text_or_repeats_do_not_save_a_recurring_line(spark):
+    rng = random.Random(4)
+    own = ["\n".join(invented_lines(rng, 4)) for _ in range(30)]
+    own += [own[0]] * 400
+    assert texts_left(spark, [f"{LICENSE}\n{text}\n{LICENSE}" for text in own]) == own
