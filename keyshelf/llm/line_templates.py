@@ -17,17 +17,30 @@ from keyshelf.llm.steps import settled
 
 DEPTH = 3  # leading tokens that lead to a leaf
 ALIKE = 0.7  # share of tokens that a line has in common with its leaf's template
+EDGE = 32  # characters at the begin and the end of a line that tell it from others
 
 
-def _origin(lines: Column) -> Column:
-    """Equal for copies of a document, and for most near copies: the lowest and the highest of its lines' hashes."""
-    hashes = F.transform(lines, lambda x: F.xxhash64(x))
-    return F.xxhash64(F.array_min(hashes), F.array_max(hashes))
+def _origins(docs: DataFrame) -> DataFrame:
+    """``text_hash`` and ``origin``, which is equal for copies of a text and for nearly all near copies.
+
+    The line that the fewest texts share stands for a text, so boilerplate never does while there is a line of
+    the text's own.  A line is known by its begin or its end, whichever more texts hold, so a changed word does
+    not make it a new line.  Counts are compared by their magnitude, as near copies lack a line here and there.
+    """
+    lines = docs.select("text_hash", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.trim("line") != "")
+    edges = F.array_distinct(F.array(F.xxhash64(F.left("line", F.lit(EDGE))), F.xxhash64(F.right("line", F.lit(EDGE)))))
+    lines = settled(lines.select("text_hash", F.xxhash64("line").alias("line"), edges.alias("edges")).distinct())
+    edges = lines.select("text_hash", "line", F.explode("edges").alias("edge"))
+    shared = edges.select("text_hash", "edge").distinct().groupBy("edge").agg(F.count("*").alias("n")).where("n > 1")
+    known = edges.join(shared, "edge", "left").groupBy("text_hash", "line").agg(
+        F.max(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "edge")).alias("by"))
+    rarest = F.min(F.struct(F.floor(F.log2("by.n")).alias("magnitude"), "by.edge"))
+    return known.groupBy("text_hash").agg(rarest["edge"].alias("origin"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
-    lines = docs.select("text_hash", "n_chars", _origin(lines).alias("origin"), F.posexplode(lines).alias("line_no", "line"))
+    lines = docs.select("text_hash", "n_chars", F.posexplode(lines).alias("line_no", "line"))
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^ 0-9]*+[0-9][^ ]*+", "*")).otherwise(F.col("line"))
     tokens = F.split("form", " ")
     return lines.where(F.trim("line") != "").withColumn("form", masked).withColumn(
@@ -38,7 +51,8 @@ def recurring_lines(docs: DataFrame, least: int) -> DataFrame:
     """``text_hash``, ``n_chars`` and ``lines``, the numbers of the lines of each text that recur."""
     lines = _lines(docs)
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf")
-    forms = settled(lines.select("leaf", "form", "origin").join(leaves, "leaf", "left_semi").distinct())
+    held = lines.select("leaf", "form", "text_hash").join(leaves, "leaf", "left_semi").distinct()
+    forms = settled(held.join(_origins(docs), "text_hash").select("leaf", "form", "origin").distinct())
 
     tokens = forms.groupBy("leaf", "form").agg(F.count("*").alias("n")).select("leaf", "n", F.posexplode(F.split("form", " ")).alias("place", "token"))
     tokens = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))

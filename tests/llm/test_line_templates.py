@@ -43,3 +43,19 @@ def test_a_much_copied_text_or_repeats_do_not_save_a_recurring_line(spark):
     own = ["\n".join(invented_lines(rng, 4)) for _ in range(30)]
     own += [own[0]] * 400
     assert texts_left(spark, [f"{LICENSE}\n{text}\n{LICENSE}" for text in own]) == own
+
+
+def test_texts_made_mostly_of_recurring_lines_are_not_copies(spark):
+    rng = random.Random(5)
+    common, own = invented_lines(rng, 20), invented_lines(rng, 60)
+    assert texts_left(spark, ["\n".join([*common, line]) for line in own]) == own
+
+
+def test_near_copies_keep_their_lines(spark):
+    rng = random.Random(6)
+    lines, copies = invented_lines(rng, 10), []
+    for _ in range(300):
+        words = [line.split(" ") for line in lines]
+        rng.choice(words)[rng.randrange(12)] = "changed" + rng.choice("abcdefghijkl")
+        copies.append("\n".join(" ".join(line) for line in words))
+    assert texts_left(spark, copies) == copies
