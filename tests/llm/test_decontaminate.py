@@ -21,3 +21,14 @@ def test_questions_in_texts(spark):
     left = without_benchmark(docs, items)
     assert {3, 4, 5, 7, 8, 9} <= {r.doc_id for r in left.collect()} and left.columns == docs.columns
     assert benchmark_passages(docs, items.limit(0)).count() == benchmark_passages(docs.limit(0), items).count() == 0
+
+
+def test_questions_with_a_word_more_or_less_and_short_questions(spark):
+    words = QUESTION.split(" ")
+    more, less = " ".join([*words[:13], "really", *words[13:]]), " ".join(words[:12] + words[13:])
+    short = "What is 12 times 7 plus 5?"
+    texts = [FILLER + more, FILLER + less, FILLER + short, "What is 3 times 8 plus 9?", "What is 12 times 12 plus", FILLER, "Is 3 + the 4 - or 5 / by 6 * 7?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, QUESTION), (2, short), (3, "12?"), (4, "Is 3 + the 4 - or 5 / by 6 * 7?")], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.n_changed for r in benchmark_passages(docs, items).collect()}
+    assert got == {(0, 1): 0, (0, 3): 0, (1, 1): 0, (1, 3): 0, (2, 2): 0, (2, 3): 0, (3, 2): 3, (4, 3): 0, (6, 4): 0}
