@@ -9,6 +9,9 @@ by this process: the library never removes data it did not write itself.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _CREATED: set[str] = set()
@@ -80,6 +83,29 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
     mark_created(qualify(spark, path))
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file whole, or return False where ``path`` exists already.
+
+    The text is written beside it and then renamed, so nobody reads a part of
+    it, and of several writers of one path a single one succeeds.
+    """
+    part = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, part, text)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(qualify(spark, part)), jvm.org.apache.hadoop.fs.Path(qualify(spark, path))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(source, target, options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        remove_own(spark, part)
+        return False
+    mark_created(qualify(spark, path))
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     p, fs = _jpath(spark, path)
     jvm = spark.sparkContext._jvm

@@ -11,7 +11,8 @@ delivered more than once, as an exact copy or re-sent in a later batch.
 * Per key, the winner is the valid change with the greatest
   ``(version, change_seq)``; arrival order does not matter.
 * The winner takes effect when the table lacks the key or its stored
-  version is not above the winner's; an UPSERT replaces the whole row
+  version is not above the winner's; a stored row without a version stays.
+  An UPSERT replaces the whole row
   (``updated_at = changed_at``), a DELETE removes it.
 """
 
@@ -71,6 +72,12 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return first.where(is_valid()).withColumn("op", norm_op())
 
 
+def dated_changes(changes: DataFrame) -> DataFrame:
+    """``valid_changes`` with ``arrived_at``, the earliest time any delivery of the change was loaded."""
+    arrived = changes.groupBy("change_seq").agg(F.min("loaded_at").alias("arrived_at"))
+    return valid_changes(changes).join(arrived, "change_seq")
+
+
 def winners(valid: DataFrame, count_col: str | None = None) -> DataFrame:
     """The winning change per key: greatest (version, change_seq).
 
@@ -107,7 +114,8 @@ def merge_winners(base: DataFrame, win_rows: DataFrame, respect_version: bool =
     stored = base.select(*ROW_COLUMNS).withColumn("op", F.lit("UPSERT")).withColumn("_src", F.lit(0))
     changed = win_rows.select(*ROW_COLUMNS, "op").withColumn("_src", F.lit(1))
     both = stored.unionByName(changed)
-    rank = F.struct("version", "_src") if respect_version else F.struct("_src")
+    above_all = F.coalesce("version", F.lit(2 ** 63 - 1))  # stored rows without a version stay
+    rank = F.struct(above_all, "_src") if respect_version else F.struct("_src")
     payload = [c for c in ROW_COLUMNS if c not in ("id", "name")] + ["op"]
     merged = both.groupBy("id", "name").agg(F.max_by(F.struct(*payload), rank).alias("_r"))
     return merged.where(F.col("_r.op") != "DELETE").select(

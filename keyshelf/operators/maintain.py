@@ -1,16 +1,17 @@
 """Changing a keyed table: upserts, versioned change application and deletes.
 
-Every change rewrites only the ranges that hold a changed key.  The rows of
-those ranges and the changes are reduced per key in one shuffle, written as
-a new generation of the touched range folders, and committed as a new
-descriptor version; untouched ranges keep their files.  Ranges a change
+A change rewrites only the ranges in which a row is added, removed or given
+other values.  Their new rows are written as a new generation of the range
+folders and committed as a new descriptor version; other ranges keep their
+files, so writers of different ranges never disturb each other.  Ranges a change
 leaves empty drop out of the layout.
 
 Versioned application remembers, per changed key, the ``(version,
 change_seq)`` of the change that last took effect, deleted keys included
 (as hidden tombstones).  A change takes effect when its ``(version,
 change_seq)`` is above the remembered one, or, for a key no change has
-touched yet, when its version is not below the stored row's.  The rule is
+touched yet, when its version is not below the stored row's.  A stored row
+without a version is never changed by version.  The rule is
 order-independent, so applying a log in one run, batch by batch, or again
 after a restart gives the same table, and re-applying a batch changes
 nothing.
@@ -18,6 +19,9 @@ nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,57 +29,59 @@ from keyshelf.operators.lookup import distinct_keys
 from keyshelf.operators.table import KeyedTable
 from keyshelf.session import keep
 
-_MIN_LONG = -(2 ** 63)
-
-
 def touched_ranges(table: KeyedTable, keys: DataFrame) -> list[int]:
     """Range ids (in or outside the current layout) holding any of the keys."""
     return sorted(r[0] for r in table.route(keys.select(*table.key)).select("range_id").distinct().collect())
 
 
-def _rank(version, seq, source: int, versioned: bool):
-    """Order of competing rows of one key: (version, change_seq, source) when
-    versioned, else the source alone (stored 0 below changed 1)."""
-    src = F.lit(source).alias("src")
+def _effective(table: KeyedTable, routed: DataFrame, stored: DataFrame, versioned: bool) -> DataFrame:
+    """The changes that alter a stored row, add one or remove one.
+
+    In a table that remembers applied changes, a versioned change also alters
+    what is remembered, even where the row's values stay the same.
+    """
+    key = table.key
+    payload = [c for c in table.schema.fieldNames() if c not in key]
+    state = "_seq" in table.hidden
+    seq = F.col("_seq") if state else F.lit(None).cast("bigint")
+    live = ~F.coalesce("_deleted", F.lit(False)) if state else F.lit(True)
+    was = stored.select(F.struct(*key).alias("was_key"), F.struct(*payload).alias("was"), seq.alias("was_seq"), live.alias("was_live"))
+    both = routed.join(was, reduce(and_, [F.col("was_key")[k].eqNullSafe(routed[k]) for k in key]), "left")
+    new = F.col("was").isNull()
     if versioned:
-        return F.struct(version.alias("version"), seq.alias("seq"), src)
-    return F.struct(src)
+        stands = F.col("was")["version"]
+        later = F.col("was_seq").isNull() | (F.col("change_seq") > F.col("was_seq"))
+        both = both.where(new | (F.col("version") > stands) | ((F.col("version") == stands) & later))
+    if not (versioned and state):
+        present = ~new & F.col("was_live")
+        same = present & F.col("was").eqNullSafe(F.struct(*payload))
+        both = both.where(F.when(F.col("op") == "DELETE", present).otherwise(~same))
+    return both.drop("was_key", "was", "was_seq", "was_live")
 
 
 def _merge(table: KeyedTable, changes: DataFrame, versioned: bool, extra: dict | None = None) -> KeyedTable:
-    """Apply change rows (table columns plus ``op`` and ``change_seq``)."""
+    """Apply change rows (table columns plus ``op`` and ``change_seq``), one for each key.
+
+    Only ranges in which a row really changes are rewritten.
+    """
     key = table.key
-    cols = [f.name for f in table.schema.fields]
-    payload = [c for c in cols if c not in key]
-    state = "_seq" in table.hidden
-    # Routed once and checkpointed: the touched ranges and the merge see the
-    # same changes, and the upstream reduction of the log is not re-run.
+    # Routed once and checkpointed, so the upstream reduction of the log is not run again.
     routed = keep(table.route(changes))
     touched = sorted(r[0] for r in routed.select("range_id").distinct().collect())
-    if not touched:
+    effective = keep(_effective(table, routed, table.read(ranges=touched, with_state=True), versioned))
+    altered = sorted(r[0] for r in effective.select("range_id").distinct().collect())
+    if not altered:
         return table._commit(**(extra or {}))
-    stored = table.read(ranges=touched, with_state=True, with_range_id=True)
-    seq = F.col("_seq") if state else F.lit(None).cast("bigint")
-    deleted = F.coalesce(F.col("_deleted"), F.lit(False)) if state else F.lit(False)
-    old = stored.select(
-        *key, "range_id", *payload, seq.alias("_seq"), deleted.alias("_deleted"),
-        _rank(F.col("version"), F.coalesce(seq, F.lit(_MIN_LONG)), 0, versioned).alias("_rank"),
-    )
-    new = routed.select(
-        *key, "range_id", *payload, F.col("change_seq").alias("_seq"),
-        (F.col("op") == "DELETE").alias("_deleted"),
-        _rank(F.col("version"), F.col("change_seq"), 1, versioned).alias("_rank"),
-    )
-    body = [*payload, "_seq", "_deleted"]
-    merged = (
-        old.unionByName(new)
-        .groupBy(*key, "range_id")
-        .agg(F.max_by(F.struct(*body), F.col("_rank")).alias("_r"))
-        .select(*key, "range_id", *[F.col("_r." + c).alias(c) for c in body])
-    )
-    if not state:
-        merged = merged.where(~F.col("_deleted")).drop("_seq", "_deleted")
-    return table.replace_ranges(merged, touched, **(extra or {}))
+    stored = table.read(ranges=altered, with_state=True, with_range_id=True)
+    kept = stored.join(effective.select(*[F.col(k).alias(f"_new_{k}") for k in key]),
+                       reduce(and_, [stored[k].eqNullSafe(F.col(f"_new_{k}")) for k in key]), "left_anti")
+    deleted = F.col("op") == "DELETE"
+    if "_seq" in table.hidden:
+        # A delete by version is remembered; one without a version just removes the row.
+        new = effective.where(~deleted | F.col("version").isNotNull()).withColumns({"_seq": F.col("change_seq"), "_deleted": deleted})
+    else:
+        new = effective.where(~deleted)
+    return table.replace_ranges(kept.unionByName(new.select(*kept.columns)), altered, **(extra or {}))
 
 
 def apply_versioned(table: KeyedTable, winners: DataFrame, extra: dict | None = None) -> KeyedTable:
@@ -125,14 +131,9 @@ def delete_keys(table: KeyedTable, keys: DataFrame) -> KeyedTable:
     """Remove every row whose full key is in ``keys`` (matched by column name).
 
     Keys with a null field and keys without a row delete nothing.  Only the
-    ranges holding a requested key are read and rewritten; a range left
-    without rows drops out of the layout.
+    ranges that held a deleted row are rewritten; a range left without rows
+    drops out of the layout.
     """
-    key = table.key
-    ks = distinct_keys(keys, key)
-    touched = sorted(set(touched_ranges(table, ks)) & set(table.ranges))
-    if not touched:
-        return table._commit()
-    stored = table.read(ranges=touched, with_state=True, with_range_id=True)
-    kept = stored.join(ks, key, "left_anti")
-    return table.replace_ranges(kept, touched)
+    gone = distinct_keys(keys, table.key)
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name not in table.key]
+    return _merge(table, gone.select(*table.key, *rest, F.lit("DELETE").alias("op"), F.lit(None).cast("bigint").alias("change_seq")), versioned=False)

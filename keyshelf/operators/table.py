@@ -2,7 +2,7 @@
 
 Layout under a table root::
 
-    root/range_id=<r>/gen=<g>/part-*.parquet   immutable data, sorted by key
+    root/gen=<g>/range_id=<r>/part-*.parquet   immutable data, sorted by key
     root/_log/<name>/v<NNNNNNNN>.json          descriptor versions of a table
 
 A descriptor records the schema, the key columns, the split points and, for
@@ -111,31 +111,39 @@ class KeyedTable:
         if not versions:
             raise FileNotFoundError(f"no keyed table '{name}' at {root}")
         v = version if version is not None else versions[-1]
+        if v not in versions:
+            raise FileNotFoundError(f"version {v} of keyed table '{name}' at {root} is expired or was never written")
         text = fs.read_text(spark, f"{root}/{LOG}/{name}/{_version_name(v)}")
         return KeyedTable(spark, root, name, json.loads(text))
 
     def _commit(self, **changes) -> "KeyedTable":
         """Commit ``changes`` on top of the version this handle was opened at.
 
-        Versions that others committed since are merged in; a range or a
-        setting that both sides changed raises ``ConflictError``.  A table
-        created anew (version 0) replaces whatever is there.
+        Versions that others committed since are merged in, also those of a
+        writer who takes the next version number first; a range or a setting
+        that both sides changed raises ``ConflictError`` and leaves the table
+        as it is.  A table created anew (version 0) replaces whatever is there.
         """
-        desc = dict(self.desc, **changes)
-        versions = _versions(self.spark, self.root, self.name)
-        newest = versions[-1] if versions else 0
-        if self.version and newest > self.version:
-            desc = merged_descriptor(self.desc, desc, KeyedTable.open(self.spark, self.root, self.name, newest).desc)
-        desc["version"] = newest + 1
-        path = f"{self.root}/{LOG}/{self.name}/{_version_name(desc['version'])}"
-        fs.write_text(self.spark, path, json.dumps(desc, sort_keys=True))
-        return KeyedTable(self.spark, self.root, self.name, desc)
-
-    def fork(self, name: str) -> "KeyedTable":
-        """A new logical table in the same root that starts as this version."""
+        while True:
+            desc = dict(self.desc, **changes)
+            versions = _versions(self.spark, self.root, self.name)
+            newest = versions[-1] if versions else 0
+            if self.version and newest > self.version:
+                desc = merged_descriptor(self.desc, desc, KeyedTable.open(self.spark, self.root, self.name, newest).desc)
+            desc["version"] = newest + 1
+            path = f"{self.root}/{LOG}/{self.name}/{_version_name(desc['version'])}"
+            if fs.create_text(self.spark, path, json.dumps(desc, sort_keys=True)):
+                return KeyedTable(self.spark, self.root, self.name, desc)
+
+    def fork(self, name: str, **changes) -> "KeyedTable":
+        """A new logical table in the same root that starts as this version, but for some descriptor fields."""
         if _versions(self.spark, self.root, name):
             raise FileExistsError(f"table '{name}' already exists at {self.root}")
-        return KeyedTable(self.spark, self.root, name, dict(self.desc, version=0))._commit()
+        return KeyedTable(self.spark, self.root, name, dict(self.desc, version=0, **changes))._commit()
+
+    def folder(self, range_id: int, gen: str) -> str:
+        """Where one generation of a range lies."""
+        return f"{self.root}/gen={gen}/range_id={range_id}"
 
     # ---- reading ----------------------------------------------------------
     def read(self, ranges: Iterable[int] | None = None, with_range_id: bool = False,
@@ -159,7 +167,7 @@ class KeyedTable:
             return df.withColumn("range_id", F.lit(None).cast("int")) if with_range_id else df
         gens = sorted({current[r] for r in wanted})
         # Name the range folders directly: only they are listed and opened.
-        paths = [f"{self.root}/range_id={r}/gen={current[r]}" for r in wanted]
+        paths = [self.folder(r, current[r]) for r in wanted]
         df = self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
         if "_deleted" in self.hidden and not with_state:
             df = df.where(F.col("_deleted").isNull() | ~F.col("_deleted"))
@@ -189,10 +197,13 @@ class KeyedTable:
             rows.select(*cols, "range_id")
             .repartitionByRange("range_id", *self.key)
             .sortWithinPartitions("range_id", *self.key)
-            .withColumn("gen", F.lit(gen))
         )
-        out.write.mode("append").partitionBy("range_id", "gen").parquet(self.root)
-        return {r: gen for r in fs.glob_partition_values(self.spark, f"{self.root}/range_id=*/gen={gen}", "range_id")}
+        # A folder of its own, so that writers side by side don't share Spark's temporary files.
+        out.write.partitionBy("range_id").parquet(f"{self.root}/gen={gen}")
+        written = fs.glob_partition_values(self.spark, f"{self.root}/gen={gen}/range_id=*", "range_id")
+        for r in written:
+            fs.mark_created(fs.qualify(self.spark, self.folder(r, gen)))
+        return {r: gen for r in written}
 
     def replace_ranges(self, rows: DataFrame, touched: Iterable[int], **extra) -> "KeyedTable":
         """Replace the rows of the ``touched`` ranges by ``rows`` (which carry
@@ -207,7 +218,7 @@ class KeyedTable:
 
 def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
     names = fs.list_names(spark, f"{root}/{LOG}/{name}")
-    return sorted(int(n[1:9]) for n in names if n.startswith("v") and n.endswith(".json"))
+    return sorted(int(n[1:-5]) for n in names if n.startswith("v") and n.endswith(".json"))
 
 
 def _route_value(splits: list[list], key: Sequence, end: bool = False) -> int:
@@ -228,13 +239,16 @@ def _route_value(splits: list[list], key: Sequence, end: bool = False) -> int:
 
 
 def merged_descriptor(base: dict, mine: dict, theirs: dict) -> dict:
-    """Both sides' changes to ``base``, entry by entry for ranges and other maps."""
+    """Both sides' changes to ``base``, entry by entry for ranges and other maps.
+
+    Two removals of one entry clash like any other two changes of it.
+    """
     out = {}
-    for field in sorted({*mine, *theirs} - {"version"}):
+    for field in sorted({*base, *mine, *theirs} - {"version"}):
         was, own, other = base.get(field), mine.get(field), theirs.get(field)
         if isinstance(own, dict) and isinstance(other, dict):
             out[field] = merged_descriptor(was or {}, own, other)
-        elif own != was and other != was and own != other:
+        elif own != was and other != was and (own != other or own is None):
             raise ConflictError(f"'{field}' was changed by another writer")
         else:
             value = own if own != was else other

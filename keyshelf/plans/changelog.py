@@ -44,11 +44,11 @@ winner AS (
 ),
 applied AS (
   SELECT e.* FROM emp e LEFT JOIN winner w USING (id, name)
-  WHERE w.id IS NULL OR w.version < e.version  -- a stored row without a version ranks lowest
+  WHERE w.id IS NULL OR e.version IS NULL OR w.version < e.version
   UNION ALL
   SELECT w.id, w.name, w.descr, w.dept, w.salary, w.hired, w.tags, w.version, w.changed_at AS updated_at
   FROM winner w LEFT JOIN emp e USING (id, name)
-  WHERE w.op = 'UPSERT' AND (e.id IS NULL OR e.version IS NULL OR w.version >= e.version)
+  WHERE w.op = 'UPSERT' AND (e.id IS NULL OR w.version >= e.version)
 )"""
 
 
@@ -253,11 +253,11 @@ winner AS (
   QUALIFY row_number() OVER (PARTITION BY id, name ORDER BY version DESC, change_seq DESC) = 1
 )
 SELECT e.* FROM emp e LEFT JOIN winner w USING (id, name)
-WHERE w.id IS NULL OR w.version < e.version  -- a stored row without a version ranks lowest
+WHERE w.id IS NULL OR e.version IS NULL OR w.version < e.version
 UNION ALL
 SELECT w.id, w.name, w.descr, w.dept, w.salary, w.hired, w.tags, w.version, w.changed_at AS updated_at
 FROM winner w LEFT JOIN emp e USING (id, name)
-WHERE w.op = 'UPSERT' AND (e.id IS NULL OR e.version IS NULL OR w.version >= e.version)
+WHERE w.op = 'UPSERT' AND (e.id IS NULL OR w.version >= e.version)
 """
 
 CUTOFF = "2026-07-01 00:00:00"

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from keyshelf.functions.changes import apply_changes
+from keyshelf.functions.changes import apply_changes, valid_changes, winner_rows, winners
 from keyshelf.operators.lookup import lookup
+from keyshelf.operators.maintain import apply_versioned
+from keyshelf.operators.totals import create_totals, refresh_totals
 from keyshelf.operators.views import create_view, lookup_via, refresh_view
 from keyshelf.plans.changelog import CHANGE_RULES_SQL, diff_rows
 from keyshelf.plans.maintenance import apply_change_log
-from keyshelf.session import fresh_path, workspace
+from keyshelf.session import fresh_path, keep, workspace
 from keyshelf.sources.catalog import keyed_table, store_table, working_copy
 
 # The view definition: by dept, carrying salary, for rows whose salary is set.
@@ -54,8 +56,6 @@ def refreshed_dept_view(spark: SparkSession, folder: str) -> DataFrame:
     base, view = build_dept_view(spark, folder)
     base = working_copy(base)
     changes = store_table(spark, folder, "emp_changes")
-    from keyshelf.functions.changes import valid_changes
-
     keys = valid_changes(changes).select("id", "name").distinct()
     old_rows = lookup(base, keys).checkpoint()
     new_base = apply_change_log(base, changes, fresh_path(spark, "quarantine", "changes"))
@@ -106,3 +106,19 @@ def dept_view_drift(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("stale")
     return d.join(stored, ["id", "name"], "left").select(
         "id", "name", issue.alias("issue"), "dept", "salary")
+
+
+DEPT_TOTALS_SQL = "WITH " + CHANGE_RULES_SQL + """
+SELECT dept, count(*) AS n_emp, sum(salary)::DECIMAL(22,2) AS total_salary, max(salary) AS max_salary FROM applied GROUP BY dept
+"""
+
+
+def refreshed_dept_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount and salary figures per department, kept current from the change log without a rebuild."""
+    base = working_copy(keyed_table(spark, folder))
+    totals = create_totals(base, fresh_path(spark, "views", "dept_totals"), "dept", "salary")
+    changes = keep(winner_rows(winners(valid_changes(store_table(spark, folder, "emp_changes")))))
+    changed = apply_versioned(base, changes)
+    keys = changes.select(*base.key)
+    view = refresh_totals(totals, lookup(base, keys), lookup(changed, keys), changed)
+    return view.read().select("dept", F.col("n_rows").alias("n_emp"), F.col("total").alias("total_salary"), F.col("greatest").alias("max_salary"))

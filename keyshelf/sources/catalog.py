@@ -15,6 +15,7 @@ the source changes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,12 @@ def keyed_table(spark: SparkSession, folder: str, name: str = "emp",
                         extra={"hidden": [["_seq", "bigint"], ["_deleted", "boolean"]]})
 
 
-def working_copy(table: KeyedTable) -> KeyedTable:
+def working_copy(table: KeyedTable, remember: bool = True) -> KeyedTable:
     """A private copy of a keyed table to change; the original stays as it is.
 
     The copy shares the original's data files; a change writes new range
-    generations for the copy only.
+    generations for the copy only.  Without ``remember`` the copy keeps no
+    trace of applied changes and deleted keys beside its rows.
     """
-    import uuid
-
-    return table.fork("work-" + uuid.uuid4().hex[:12])
+    name = "work-" + uuid.uuid4().hex[:12]
+    return table.fork(name) if remember else table.fork(name, hidden=[])

@@ -106,7 +106,8 @@ def test_lookup_reads_only_ranges_holding_keys(spark, scratch):
     assert out.count() == 2
     plan = out._jdf.queryExecution().executedPlan().toString()
     # Only the folder of range 2 is listed.
-    assert "InMemoryFileIndex(1 paths)" in plan and "range_id=2/" in plan
+    assert "InMemoryFileIndex(1 paths)" in plan
+    assert all("/range_id=2/" in f for f in out.inputFiles())
     # The two keys are measured small, so they are broadcast and the table is not shuffled.
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
 
