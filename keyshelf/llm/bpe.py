@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from keyshelf.session import keep
 
@@ -25,6 +28,7 @@ from keyshelf.session import keep
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768
 OVERLAP = 1_024
+SLICE = 128  # texts that a task holds with their ids at a time
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,30 +70,59 @@ def seam(window: str, start: int, overlap: int) -> int | None:
     return min(fit, default=None)
 
 
-def encode(docs: DataFrame, ranks: str, text: str = "text", out: str = "ids", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def _in_slices(frame: DataFrame, made: dict[str, tuple[pa.DataType, Callable]], schema: StructType) -> DataFrame:
+    """``frame`` with columns made from its last one, which goes.
+
+    Each function takes what the one before it made.  All run in one Python
+    process per task, on a few rows at a time, and other columns pass through.
+    """
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                columns, values = part.columns[:-1], part.columns[-1].to_pylist()
+                for kind, function in made.values():
+                    values = [function(v) for v in values]
+                    columns.append(pa.array(values, kind))
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names[:-1], *made])
+
+    return frame.mapInArrow(added, schema)
+
+
+def encode(docs: DataFrame, ranks: str, text: str = "text", out: str = "ids", decoded: str | None = None,
+           chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``docs`` with the token ids of each text, without special tokens, in column ``out``.
 
-    ``ranks`` is the path of a rank file that every executor can read.  A null
-    text encodes like an empty one, to no ids.  Repeated rows stay repeated.
+    With ``decoded`` the same pass also decodes them, into a column of that
+    name.  A column of either name in ``docs`` is replaced.  ``ranks`` is the
+    path of a rank file that every executor can read.  A null text encodes
+    like an empty one, to no ids.  Repeated rows stay repeated; an empty table
+    gives an empty one.
     """
+    def ids(value: str) -> np.ndarray:
+        return _encoder(ranks).encode_to_numpy(value, disallowed_special=()).astype("int32")
 
     @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(ranks)
-        for batch in texts:
-            yield pd.Series([encoder.encode_to_numpy(t, disallowed_special=()).astype("int32") for t in batch])
+    def piece_ids(pieces: pd.Series) -> pd.Series:
+        return pieces.map(ids)
 
     @F.pandas_udf("array<int>")
     def seams(windows: pd.Series) -> pd.Series:
         return pd.Series([[seam(w, overlap, overlap) for w in row] for row in windows])
 
     body = F.coalesce(F.col(text), F.lit(""))
-    short = docs.where(F.length(body) <= chunk).withColumn(out, ids(body))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (out, decoded)]
+    fields = [docs.schema[c] for c in docs.columns if c not in (out, decoded)]
+    made = {out: (pa.list_(pa.int32()), ids)}
+    schema = StructType([*fields, StructField(out, ArrayType(IntegerType()))])
+    if decoded:
+        made[decoded] = pa.binary(), lambda row: _joined(ranks, row)
+        schema = schema.add(decoded, BinaryType())
+    short = _in_slices(docs.where(F.length(body) <= chunk).select(*kept, body.alias("text to encode")), made, schema)
 
     # Row numbers tell repeated rows apart; the checkpoint fixes them for later retries.
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     long = keep(docs.where(F.length(body) > chunk).select(
-        F.monotonically_increasing_id().alias("row_no"), row.alias("row"), body.alias("body")))
+        F.monotonically_increasing_id().alias("row_no"), F.struct(*kept).alias("row"), body.alias("body")))
     cuts = F.sequence(F.lit(chunk), F.length("body") - 1, F.lit(chunk))
     windows = F.transform(cuts, lambda c: F.substr("body", c - overlap + 1, F.lit(2 * overlap)))
     ends = F.filter(F.zip_with(cuts, "seams", lambda c, s: c - overlap + s), lambda p: p.isNotNull())
@@ -102,29 +135,29 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", out: str = "ids", ch
         .select("row_no", "piece_no", F.substr("body", F.col("piece.start") + 1, F.col("piece.end") - F.col("piece.start")).alias("piece"))
         .repartition("row_no", "piece_no")
     )
-    joined = pieces.select("row_no", F.struct("piece_no", ids("piece").alias("ids")).alias("part")).groupBy("row_no").agg(
+    joined = pieces.select("row_no", F.struct("piece_no", piece_ids("piece").alias("ids")).alias("part")).groupBy("row_no").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["ids"])).alias("joined"))
     whole = long.select("row_no", "row").join(joined, "row_no").select("row.*", F.col("joined").alias(out))
-    return short.unionByName(whole)
+    return short.unionByName(decode(whole, ranks, out, decoded) if decoded else whole)
 
 
-def decode(frame: DataFrame, ranks: str, ids: str = "ids", out: str = "bytes") -> DataFrame:
-    """``frame`` with the joined raw bytes of the token ids in column ``out``; null ids give no bytes."""
+def _joined(ranks: str, ids: Iterable[int] | None) -> bytes:
+    return b"" if ids is None else b"".join(map(_tokens(ranks).__getitem__, ids))
 
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _tokens(ranks).__getitem__
-        for batch in batches:
-            yield pd.Series([b"" if x is None else b"".join(map(token, x.tolist())) for x in batch])
 
-    return frame.withColumn(out, joined(F.col(ids)))
+def decode(frame: DataFrame, ranks: str, ids: str = "ids", out: str = "bytes") -> DataFrame:
+    """``frame`` with the joined raw bytes of the token ids in column ``out``; null ids give no bytes."""
+    kept = [c for c in frame.columns if c != out]
+    schema = StructType([*[frame.schema[c] for c in kept], StructField(out, BinaryType())])
+    given = frame.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{ids}`").alias("ids to decode"))
+    return _in_slices(given, {out: (pa.binary(), lambda row: _joined(ranks, row))}, schema)
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    tokens = decode(encode(docs, ranks).drop("text"), ranks)
+    tokens = encode(docs, ranks, decoded="bytes")
     return tokens.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -20,6 +20,9 @@ def test_whole_texts(spark, chunk, overlap):
     assert sorted((r.doc_id, r.text or "", r.ids, bytes(r.bytes).decode()) for r in got) == sorted(
         (i // 2, t or "", whole.encode_ordinary(t or ""), t or "") for i, t in enumerate(texts))
     assert got[0].row_no == "x"
+    # In one pass, and beside a column of the same name.
+    both = bpe.encode(docs.withColumnRenamed("row_no", "ids"), RANKS, decoded="back", chunk=chunk, overlap=overlap).collect()
+    assert sorted((r.doc_id, r.text or "", r.ids, bytes(r.back)) for r in both) == sorted((r.doc_id, r.text or "", r.ids, bytes(r.bytes)) for r in got)
 
 
 def test_empty_table(spark):
