@@ -39,7 +39,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
+    tokens = bpe.encode(docs, ranks, decoded="bytes")
     return tokens.withColumn("text", F.col("bytes").cast("string")).drop("bytes").withColumn("n_tokens", F.size("ids"))
 
 

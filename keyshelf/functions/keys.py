@@ -15,7 +15,6 @@ be shorter than the key).  A bound whose fields are all None is open.
 from __future__ import annotations
 
 from collections.abc import Sequence
-import math
 from functools import reduce
 
 from pyspark.sql import Column
@@ -78,68 +77,27 @@ def in_range(cols: Sequence, start=None, end=None, casts=None) -> Column:
     return reduce(lambda a, b: a & b, terms) if terms else F.lit(True)
 
 
-def route(cols: Sequence, splits: Sequence[Sequence], casts=None, tree_limit: int = 2048) -> Column:
+def route(cols: Sequence, splits: Sequence[Sequence], casts=None) -> Column:
     """The range id of a key: the number of split points ``<=`` the key.
 
     ``splits`` must be in ascending key order; ``k`` split points give
-    ranges ``0..k``.  Up to ``tree_limit`` split points the id is a balanced
-    tree of ``CASE WHEN`` tests, each test a field-by-field tuple comparison,
-    so a row costs ``ceil(log2(k + 1))`` comparisons in generated code, with
-    no join or shuffle.  Beyond it (where the tree would outgrow generated
-    methods) the split points travel as one constant array and each row
-    binary-searches it.  Both are written as SQL text, one expression built
-    in a single call, whatever the number of split points.
+    ranges ``0..k``.  They travel as one constant array that each row searches
+    by halving steps, whatever their number, with no join or shuffle.
     """
     if not splits:
         return F.lit(0)
-    names = [c if isinstance(c, str) else None for c in cols]
     casts = list(casts or [None] * len(cols))
-    if len(splits) <= tree_limit and all(names):
-        return F.expr(_route_tree_sql(names, splits, casts)).cast("int")
-    return _route_search([_col(c) for c in cols], splits, casts)
-
-
-def _ge_sql(cols: Sequence[str], bound: Sequence, casts: Sequence) -> str:
-    """SQL text of ``key >= bound`` in tuple order, nulls first (null means false)."""
-    refs = [f"`{c}`" for c in cols]
-    last, v = refs[-1], bound[len(cols) - 1]
-    expr = "TRUE" if v is None else f"{last} >= {_sql_literal(v, casts[-1])}"
-    for c, v, t in reversed(list(zip(refs[:-1], bound, casts))):
-        gt = f"{c} IS NOT NULL" if v is None else f"{c} > {_sql_literal(v, t)}"
-        eq = f"{c} IS NULL" if v is None else f"{c} = {_sql_literal(v, t)}"
-        expr = f"({gt} OR ({eq} AND {expr}))"
-    return expr
-
-
-def _route_tree_sql(cols: Sequence[str], splits: Sequence[Sequence], casts: Sequence) -> str:
-    def build(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi + 1) // 2
-        return f"CASE WHEN {_ge_sql(cols, splits[mid - 1], casts)} THEN {build(mid, hi)} ELSE {build(lo, mid - 1)} END"
-
-    return build(0, len(splits))
-
-
-def _route_search(cols: Sequence[Column], splits: Sequence[Sequence], casts: Sequence) -> Column:
-    n = len(cols)
-    names = [f"k{i}" for i in range(n)]
-    arr = F.expr("array(" + ", ".join(
-        "named_struct(" + ", ".join(f"'{nm}', {_sql_literal(v, t)}" for nm, v, t in zip(names, s, casts)) + ")"
-        for s in splits) + ")")
-    key = F.struct(*[c.cast(t).alias(nm) if t else c.alias(nm) for c, t, nm in zip(cols, casts, names)])
-    steps = max(1, math.ceil(math.log2(len(splits) + 1)))
+    names = [f"k{i}" for i in range(len(cols))]
+    points = F.expr("array(" + ", ".join(
+        "named_struct(" + ", ".join(f"'{n}', {_sql_literal(v, t)}" for n, v, t in zip(names, split, casts)) + ")"
+        for split in splits) + ")")
+    key = F.struct(*[(c.cast(t) if t else c).alias(n) for c, t, n in zip(map(_col, cols), casts, names)])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(splits).bit_length()))])
 
-    def step(acc, _i):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = ((lo + hi + 1) / 2).cast("int")
-        found = key >= F.element_at(arr, mid)
-        nxt = F.when(found, F.struct(mid.alias("lo"), hi.alias("hi"))).otherwise(
-            F.struct(lo.alias("lo"), (mid - 1).alias("hi")))
-        return F.when(lo >= hi, acc).otherwise(nxt)
+    def further(at: Column, step: Column) -> Column:
+        return F.when((at + step <= len(splits)) & (key >= F.element_at(points, at + step)), at + step).otherwise(at)
 
-    init = F.struct(F.lit(0).alias("lo"), F.lit(len(splits)).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"].cast("int")
+    return F.aggregate(steps, F.lit(0), further).cast("int")
 
 
 def _sql_literal(v, cast: str | None) -> str:

@@ -57,12 +57,11 @@ def test_route_many_splits_is_one_expression(spark):
     assert bad == 0
 
 
-def test_route_tree_and_search_agree(spark):
+def test_route_by_split_points_with_null_fields(spark):
     df, rows = _frame(spark)
     splits = [[2, "A"], [3, None], [3, "ha"], [3, "hb"], [4, None], [4, "é"]]
     casts = ["bigint", "string"]
-    out = df.select("id", "name", route(["id", "name"], splits, casts).alias("t"),
-                    route(["id", "name"], splits, casts, tree_limit=0).alias("s")).collect()
+    out = df.select("id", "name", route(["id", "name"], splits, casts).alias("r")).collect()
     for r in out:
         exp = sum(1 for s in splits if sort_key(s) <= sort_key((r["id"], r["name"])))
-        assert r["t"] == r["s"] == exp, r
+        assert r["r"] == exp, r
