@@ -34,15 +34,15 @@ _STOP[[10, 33, 46, 58, 63]] = True  # line break ! . : ?
 PLACES = 1 << 22
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of a text's template words, and the value of each placeholder (0 for other words).
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of a text's template words, the value of each placeholder (0 for other words), and which begin a sentence or line.
 
     Neighbouring placeholders of one type are one, such as a full name or the two sides of a decimal point.
     """
     raw = (text or "").encode()
     words = word_numbers(raw, LETTERS)
     if not len(words):
-        return words, words
+        return words, words, np.zeros(0, dtype=bool)
     data = np.frombuffer(raw, dtype=np.uint8)
     starts, ends = word_bounds(raw, LETTERS)
     number = np.logical_or.reduceat(_DIGIT[data], starts)
@@ -55,7 +55,7 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     kind = np.select([number, unit, capital & within], [_NUMBER, _UNIT, _NAME], np.uint64(0))
     begins = np.flatnonzero(np.concatenate([[True], (kind[1:] != kind[:-1]) | (kind[1:] == 0)]))
     kind, values = kind[begins], np.add.reduceat(words, begins)
-    return np.where(kind > 0, kind, values), np.where(kind > 0, values, np.uint64(0))
+    return np.where(kind > 0, kind, values), np.where(kind > 0, values, np.uint64(0)), ~within[begins]
 
 
 def _windows(words: np.ndarray, values: np.ndarray, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +92,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, size: int = 8, share:
     placeholder values that map one to one other.  Where up to ``size`` words
     were put in or left out between them, the share is that of the words in
     such windows.  A question without a window, such as a short one, counts as
-    held where its whole template stands, with other values only if at least
-    half of its words are plain.  Returns ``doc_id``,
+    held where its whole template stands as a sentence or line of its own (or
+    several), with other values only if at least half of its words are plain.  Returns ``doc_id``,
     ``text_hash`` (``xxhash64`` of the text, which tells rows of equal id
     apart), ``item_id``, ``share`` and ``n_changed``, the number of different
     placeholder values.  Null texts and questions without words hold
@@ -107,14 +107,16 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, size: int = 8, share:
             for batch in batches:
                 found = []
                 for no, text in enumerate(batch["text"]):
-                    words, values = template(text)
+                    words, values, begins = template(text)
+                    alone = np.append(begins, True)
                     places, numbers = _windows(words, values, size, least)
                     runs = [(size, places, numbers)]
                     if marked is None and not len(places) and len(words):
                         runs = [(len(words), np.zeros(1, dtype=np.int64), run_numbers(words, len(words)))]
                     for n in lengths:
                         numbers = run_numbers(words, n)
-                        runs.append((n, np.arange(len(numbers)), numbers))
+                        at = np.flatnonzero(alone[:len(numbers)] & alone[n:n + len(numbers)])
+                        runs.append((n, at, numbers[at]))
                     for n, at, numbers in runs:
                         if marked is not None:
                             hit = marked[(numbers % PLACES).astype(np.int64)]

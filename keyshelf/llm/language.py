@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyshelf.llm.steps import in_sample
 from keyshelf.llm.words import LETTERS, word_bounds, word_numbers
 
 # Labelled texts that a model is fitted on, about this many, spread over the whole table.
@@ -145,20 +146,30 @@ def fit(texts: list[str], languages: list[str], rounds: int = 40, rate: float =
 
 
 def train(labelled: DataFrame, size: int = TRAINING_TEXTS) -> Model:
-    """A model fitted on about ``size`` rows of ``labelled`` (``text``, ``lang``), spread evenly; rows with a null do not count."""
+    """A model fitted on about ``size`` different rows of ``labelled`` (``text``, ``lang``).
+
+    Every language gives about the same number, or all it has, so rare ones
+    are learned, too.  Rows with a null do not count.
+    """
     labelled = labelled.select("text", "lang").dropna()
-    share = size / max(1, labelled.count())
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas().sort_values(["text", "lang"])
+    counts = dict(labelled.groupBy("lang").count().collect())
+    if not counts:
+        return fit([], [])
+    shares = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, size / len(counts) / n)])
+    rows = labelled.where(in_sample("text", shares[F.col("lang")])).distinct().toPandas().sort_values(["text", "lang"])
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 
 def label_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``n_switches``.
+    """``docs`` with ``lang_pred``, ``score``, ``certainty`` and ``n_switches``.
 
     ``score`` is the share of the text's words that speak for ``lang_pred``,
-    by probability; ``n_switches`` counts changes of language between
-    neighbouring words.  A null text, one without a letter, and every text
-    under a model without languages is ``und``, with score 0.
+    by probability; ``certainty`` is how surely its words belong to any one
+    language, which stays high where languages are mixed; ``n_switches``
+    counts changes of language between neighbouring words.  A null text, one
+    without a letter, and every text under a model without languages is
+    ``und``, with score 0.  Repeated rows stay, an empty table gives none, and
+    columns of these names in ``docs`` are replaced.
     """
 
     def labelled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -171,18 +182,19 @@ def label_texts(docs: DataFrame, model: Model) -> DataFrame:
                 if size > _SLICE or i == len(raws) - 1:
                     parts += _summed_up(some, model)
                     some, size = [], 0
-            yield pd.DataFrame(parts, columns=["lang_pred", "score", "n_switches"])
+            yield pd.DataFrame(parts, columns=["lang_pred", "score", "certainty", "n_switches"])
 
-    found = F.pandas_udf(labelled, "lang_pred string, score double, n_switches int")
+    found = F.pandas_udf(labelled, "lang_pred string, score double, certainty double, n_switches int")
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.struct("*").alias("row"), found(text, text.rlike(r"\p{L}")).alias("found")).select("row.*", "found.*")
+    return docs.select(F.struct("*").alias("row"), found(text, text.rlike(r"\p{L}")).alias("found")).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score", "certainty", "n_switches")], "found.*")
 
 
-def _summed_up(emissions: list[np.ndarray], model: Model) -> list[tuple[str, float, int]]:
+def _summed_up(emissions: list[np.ndarray], model: Model) -> list[tuple[str, float, float, int]]:
     """Language, score and changes of each text."""
     words = np.array([len(e) for e in emissions])
     if not words.sum():
-        return [("und", 0.0, 0)] * len(words)
+        return [("und", 0.0, 0.0, 0)] * len(words)
     laid, lengths, at = _chains(np.concatenate(emissions), words)
     likely = forward_backward(laid, lengths, model.transitions)[0].reshape(-1, len(model.languages))[at]
     best = likely.argmax(axis=1)
@@ -191,11 +203,11 @@ def _summed_up(emissions: list[np.ndarray], model: Model) -> list[tuple[str, flo
     found = []
     for start, end in zip((ends - words).tolist(), ends.tolist()):
         if start == end:
-            found.append(("und", 0.0, 0))
+            found.append(("und", 0.0, 0.0, 0))
             continue
         mean = likely[start:end].mean(axis=0)
         top = int(mean.argmax())
-        found.append((model.languages[top], float(min(1.0, mean[top])), int(changes[end - 1] - changes[start])))
+        found.append((model.languages[top], float(min(1.0, mean[top])), float(likely[start:end].max(axis=1).mean()), int(changes[end - 1] - changes[start])))
     return found
 
 

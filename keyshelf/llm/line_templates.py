@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyshelf.llm.steps import settled
 
 DEPTH = 3  # leading tokens that lead to a leaf
-ALIKE = 0.7  # share of tokens that a line has in common with its leaf's template
+ALIKE = 0.7  # share of the tokens after the leading ones that a line has in common with its leaf's template
 EDGE = 32  # characters at the begin and the end of a line that tell it from others
 
 
@@ -50,7 +50,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, least: int) -> DataFrame:
     """``text_hash``, ``n_chars`` and ``lines``, the numbers of the lines of each text that recur."""
     lines = _lines(docs)
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf")
+    # Written first, so Spark knows how few they are before it reads the lines again.
+    leaves = settled(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf"))
     held = lines.select("leaf", "form", "text_hash").join(leaves, "leaf", "left_semi").distinct()
     forms = settled(held.join(_origins(docs), "text_hash").select("leaf", "form", "origin").distinct())
 
@@ -60,15 +61,15 @@ def recurring_lines(docs: DataFrame, least: int) -> DataFrame:
     common = common.withColumn("token", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.token")))
     template = common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("template"))
 
-    same = F.size(F.filter(F.zip_with(F.split("form", " "), "template", lambda x, t: x == t["token"]), lambda x: x))
-    belongs = same >= ALIKE * F.size("template")
+    same = F.filter(F.zip_with(F.split("form", " "), "template", lambda x, t: (t["place"] >= DEPTH) & (x == t["token"])), lambda x: x)
+    belongs = F.size(same) >= ALIKE * F.greatest(F.size("template") - DEPTH, F.lit(0))
     sorted_out = forms.join(template, "leaf").select(
         "leaf", "form", "origin", F.when(belongs, F.lit("")).otherwise(F.col("form")).alias("template"))
     recurring = sorted_out.select("leaf", "template", "origin").distinct().groupBy("leaf", "template").agg(
         F.count("*").alias("origins")).where(F.col("origins") >= least)
-    dropped = sorted_out.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "form").distinct()
+    dropped = settled(sorted_out.join(recurring, ["leaf", "template"], "left_semi").select("leaf", F.xxhash64("form").alias("form_hash")).distinct())
     return lines.select("text_hash", "n_chars", "line_no", "leaf", F.xxhash64("form").alias("form_hash")).join(
-        dropped.select("leaf", F.xxhash64("form").alias("form_hash")), ["leaf", "form_hash"], "left_semi").groupBy(
+        dropped, ["leaf", "form_hash"], "left_semi").groupBy(
         "text_hash", "n_chars").agg(F.collect_set("line_no").alias("lines"))
 
 

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from keyshelf.session import fresh_path
 
 
+def in_sample(column: str, share: float | Column) -> Column:
+    """Whether a row is in a sample of about ``share`` of all, however small, by the hash of a column."""
+    return F.xxhash64(column).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52)) < share
+
+
 def settled(frame: DataFrame) -> DataFrame:
     """``frame`` as a table written to the shared folder, with the shuffle files behind it given free.
 

@@ -31,4 +31,11 @@ def test_questions_with_a_word_more_or_less_and_short_questions(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     items = spark.createDataFrame([(1, QUESTION), (2, short), (3, "12?"), (4, "Is 3 + the 4 - or 5 / by 6 * 7?")], "item_id int, text string")
     got = {(r.doc_id, r.item_id): r.n_changed for r in benchmark_passages(docs, items).collect()}
-    assert got == {(0, 1): 0, (0, 3): 0, (1, 1): 0, (1, 3): 0, (2, 2): 0, (2, 3): 0, (3, 2): 3, (4, 3): 0, (6, 4): 0}
+    assert got == {(0, 1): 0, (1, 1): 0, (2, 2): 0, (3, 2): 3, (6, 4): 0}
+
+
+def test_a_word_long_question_stands_alone(spark):
+    texts = ["Nobody knew why the river was low.", "It was low. Why? Nobody knew.", "Low\nWhy\nDry", "Why", "Why not?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, "Why?")], "item_id int, text string")
+    assert sorted(r.doc_id for r in without_benchmark(docs, items).collect()) == [0, 4]

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from keyshelf.llm.language import document_languages, fit, forward_backward, label_texts, train
+from keyshelf.llm.steps import in_sample
 
 # Invented sentences.
 SAMPLES = {"en": "the house by the river was old and the people who lived there were happy with their garden",
@@ -39,11 +40,18 @@ def test_switched_and_odd_texts(spark):
     docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, score int").withColumnRenamed("score", "found")
     got = sorted(label_texts(docs, model).collect(), key=lambda r: r.found)
     assert [r.lang_pred for r in got[:7]] == ["en", "de", "fr", "fr", "und", "und", "und"]
-    assert got[3].n_switches == 1 and 0.4 < got[3].score < 0.7 < got[0].score <= 1
+    assert got[3].n_switches == 1 and 0.4 < got[3].score < 0.7 < got[0].score <= 1 and got[3].certainty > 0.8
     nothing = train(docs.select("text", F.lit(None).cast("string").alias("lang")))
     assert {r.lang_pred for r in label_texts(docs, nothing).collect()} == {"und"}
 
 
+def test_samples_of_huge_tables_and_of_rare_languages(spark):
+    share = 2_000 / 10_000_000_000
+    assert spark.range(50_000_000).where(in_sample("id", share * 100)).count() in range(300, 1_800)
+    rows = spark.range(3_000).selectExpr("concat('word ', id) text", "if(id % 300 = 0, 'rare', 'common') lang")
+    assert train(rows, size=40).languages == ["common", "rare"]
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     right = spark.read.parquet(f"{folder}/documents.parquet").where("lang is not null").select("doc_id", "lang")

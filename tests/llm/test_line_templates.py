@@ -59,3 +59,9 @@ def test_near_copies_keep_their_lines(spark):
         rng.choice(words)[rng.randrange(12)] = "changed" + rng.choice("abcdefghijkl")
         copies.append("\n".join(" ".join(line) for line in words))
     assert texts_left(spark, copies) == copies
+
+
+def test_short_lines_that_differ_after_the_leading_words_stay(spark):
+    rng = random.Random(7)
+    own = [f"It was a {line.split(' ')[0]}\n{line}" for line in invented_lines(rng, 40)]
+    assert texts_left(spark, own) == own
