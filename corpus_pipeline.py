@@ -16,9 +16,12 @@ from keyshelf.session import fresh_path
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts without words, or without a clear language, go."""
-    labelled = language.label_texts(docs, language.train(docs))
-    return labelled.where("lang_pred != 'und' and score >= 0.5").select(*docs.columns)
+    """Documents in the labelled languages, also in several at once; texts without words, or with words of no known language, go."""
+    model = language.train(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language to learn from")
+    labelled = language.label_texts(docs.select(F.struct("*").alias("row"), "text"), model)
+    return labelled.where("lang_pred != 'und' and certainty >= 0.5").select("row.*")
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
