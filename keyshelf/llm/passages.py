@@ -4,15 +4,16 @@ A window is a fixed number of consecutive words.  Its minimiser is the
 smallest of the hashed word runs inside it, so equal windows have equal
 minimisers, and neighbouring windows mostly share one.  Windows in a row with
 the same minimiser travel as one packed string to the bucket of that
-minimiser, where sorting the windows counts them exactly.  A minimiser that
-occurs once cannot belong to a repeated window; its strings stay at home.
-The buckets of very frequent minimisers are spread by window instead, and
-counted by a distributed aggregation.
+minimiser, equal strings as one, and sorting the windows there counts them
+exactly.  A minimiser that occurs once cannot belong to a repeated window; its
+strings stay at home.  The buckets of minimisers with very many different
+strings are spread by window instead, and counted by a distributed aggregation.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.words import run_numbers, word_bounds, word_numbers
-from keyshelf.llm.steps import settled
+from keyshelf.llm.steps import discard, settled
 
 # Words in the runs that minimisers are chosen from, at most.
 RUN = 12
-# A minimiser with more packed strings than this is counted window by window.
+# A minimiser with more different strings than this is counted window by window.
 BUCKET = 2_000
 
 
@@ -50,18 +51,36 @@ def super_kmers(raw: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return starts, np.diff(np.append(starts, len(low))), numbers[places].view(np.int64)
 
 
-def _repeated(rows: list[tuple], window: int) -> Iterator[tuple]:
-    """Of one bucket's packed strings, the stretches of words that a repeated window covers."""
-    windows = []
-    for at, (packed, copies) in enumerate((r[0], r[1]) for r in rows):
-        starts, ends = word_bounds(packed)
-        windows += [(packed[s:e], at, i, copies) for i, (s, e) in enumerate(zip(starts.tolist(), ends[window - 1:].tolist()))]
-    windows.sort(key=lambda w: w[0])
+def _windows(packed: bytes, window: int) -> list[bytes]:
+    """The windows of a packed string, which has one space between words."""
+    starts, ends = word_bounds(packed)
+    return [packed[s:e] for s, e in zip(starts.tolist(), ends[window - 1:].tolist())]
+
+
+def _repeated(strings: list[tuple[bytes, bytes, int]], window: int) -> Iterator[tuple[bytes, list[int]]]:
+    """Of one bucket's strings (key, words, uses), the places of the windows that stand in them more than once."""
+    windows = sorted((words, uses, key, place) for key, packed, uses in strings for place, words in enumerate(_windows(packed, window)))
+    places = defaultdict(list)
     for _, same in groupby(windows, key=lambda w: w[0]):
         same = list(same)
-        if len(same) > 1 or same[0][3] > 1:
-            for _, at, i, _ in same:
-                yield *rows[at][2:4], rows[at][4] + i
+        if len(same) > 1 or same[0][1] > 1:
+            for _, _, key, place in same:
+                places[key].append(place)
+    yield from places.items()
+
+
+def _uses(kmers: DataFrame) -> DataFrame:
+    """The uses of minimisers that have more than one.
+
+    A minimiser with a thousandth of all uses is hot.  There are at most a
+    thousand of those, so they are sent to all tasks, and their uses stay where
+    they are.
+    """
+    counted = settled(kmers.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser", "n"))
+    total = kmers.count()
+    hot = F.broadcast(counted.where(F.col("n") * 1000 > total).select("minimiser"))
+    rest = counted.where(F.col("n") * 1000 <= total).select("minimiser")
+    return kmers.join(hot, "minimiser", "left_semi").unionByName(kmers.join(hot, "minimiser", "left_anti").join(rest, "minimiser", "left_semi"))
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -75,57 +94,63 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             batch["minimisers"] = [super_kmers(t.encode(), window)[2] for t in batch.pop("text")]
             yield batch
 
-    def packed(windows_apart: bool):
-        """One row for each packed string, or for each of its windows."""
-        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = []
-                for text, text_hash, n_chars, copies, picked in zip(*[batch[c] for c in ("text", "text_hash", "n_chars", "copies", "picked")]):
-                    raw = text.encode()
-                    first, last = word_bounds(raw)
-                    starts, counts, keys = super_kmers(raw, window)
-                    for i in picked:
-                        start, n = int(starts[i]), int(counts[i])
-                        for s, k in ((s, 1) for s in range(start, start + n)) if windows_apart else ((start, n),):
-                            words = b" ".join(raw[a:b] for a, b in zip(first[s:s + k + window - 1].tolist(), last[s:s + k + window - 1].tolist()))
-                            found.append((int(keys[i]), words, copies, text_hash, n_chars, s))
-                yield pd.DataFrame(found, columns=["minimiser", "words", "copies", "text_hash", "n_chars", "start"])
-        return rows
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row for each packed string."""
+        for batch in batches:
+            found = []
+            for text, text_hash, n_chars, copies, picked in zip(*[batch[c] for c in ("text", "text_hash", "n_chars", "copies", "picked")]):
+                raw = text.encode()
+                first, last = word_bounds(raw)
+                starts, counts, keys = super_kmers(raw, window)
+                for i in picked:
+                    start, end = int(starts[i]), int(starts[i] + counts[i]) + window - 1
+                    words = b" ".join(raw[a:b] for a, b in zip(first[start:end].tolist(), last[start:end].tolist()))
+                    found.append((int(keys[i]), words, copies, text_hash, n_chars, start))
+            yield pd.DataFrame(found, columns=["minimiser", "words", "copies", "text_hash", "n_chars", "start"])
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Counts bucket after bucket; the rows come sorted by minimiser."""
-        bucket, now = [], None
+        rows, found = (row for batch in batches for row in batch.itertuples(index=False, name=None)), []
+        for _, bucket in groupby(rows, key=lambda row: row[0]):
+            found += _repeated([row[1:] for row in bucket], window)
+            if len(found) > 5_000:
+                yield pd.DataFrame(found, columns=["string", "places"])
+                found = []
+        yield pd.DataFrame(found, columns=["string", "places"])
+
+    def apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row for each window."""
         for batch in batches:
-            found = []
-            for row in batch.itertuples(index=False, name=None):
-                if row[0] != now:
-                    found += _repeated(bucket, window)
-                    bucket, now = [], row[0]
-                bucket.append(row[1:])
-            yield pd.DataFrame(found, columns=["text_hash", "n_chars", "start"])
-        yield pd.DataFrame(list(_repeated(bucket, window)), columns=["text_hash", "n_chars", "start"])
+            found = [(hashlib.md5(words).digest(), string, place, uses) for string, packed, uses in zip(batch["string"], batch["words"], batch["uses"])
+                     for place, words in enumerate(_windows(packed, window))]
+            yield pd.DataFrame(found, columns=["window", "string", "place", "uses"])
 
     text = ["text_hash", "n_chars"]
     kmers = docs.select(*text, "text").mapInPandas(minimisers, "text_hash bigint, n_chars int, minimisers array<bigint>")
-    kmers = kmers.select(*text, F.posexplode("minimisers").alias("no", "minimiser"))
-    frequent = kmers.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
-    picked = settled(kmers.join(frequent, "minimiser").groupBy(*text).agg(
-        F.collect_set(F.when(F.col("n") <= BUCKET, F.col("no"))).alias("few"),
-        F.collect_set(F.when(F.col("n") > BUCKET, F.col("no"))).alias("many")))
+    kmers = settled(kmers.select(*text, F.posexplode("minimisers").alias("no", "minimiser")))
+    picked = _uses(kmers).groupBy(*text).agg(F.collect_set("no").alias("picked"))
 
     # Of equal texts one is packed, and stands for all.
     copies = docs.groupBy(*text).agg(F.count("*").alias("copies"), F.min("doc_id").alias("one_id"))
     one = docs.join(picked.join(copies, text), text).where(F.col("doc_id").eqNullSafe(F.col("one_id")))
     pack = "minimiser bigint, words binary, copies bigint, text_hash bigint, n_chars int, start int"
-    columns = ["text", *text, "copies"]
+    found = settled(one.select("text", *text, "copies", "picked").mapInPandas(packed, pack).withColumn("string", F.unhex(F.md5("words"))))
+    discard(kmers)
+
+    # A passage that many texts share is packed into the same strings in all of them; each is counted once, with its uses.
+    strings = settled(found.groupBy("minimiser", "string").agg(F.any_value("words").alias("words"), F.sum("copies").alias("uses")))
+    uses = settled(found.select("string", *text, "start"))
+    discard(found)
+    large = strings.groupBy("minimiser").count().where(F.col("count") > BUCKET).select("minimiser")
+    columns = ["string", "words", "uses"]
     small = (
-        one.where(F.size("few") > 0).select(*columns, F.col("few").alias("picked")).mapInPandas(packed(False), pack)
-        .repartition("minimiser").sortWithinPartitions("minimiser").mapInPandas(counted, "text_hash bigint, n_chars int, start int"))
-    large = one.where(F.size("many") > 0).select(*columns, F.col("many").alias("picked")).mapInPandas(packed(True), pack)
-    large = large.select(F.unhex(F.md5("words")).alias("window"), "copies", *text, "start")
-    often = large.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    large = large.join(often, "window", "left_semi").select(*text, "start")
-    return small.unionByName(large).groupBy(*text).agg(F.collect_set("start").alias("starts"))
+        strings.join(large, "minimiser", "left_anti").select("minimiser", *columns).repartition("minimiser").sortWithinPartitions("minimiser")
+        .mapInPandas(counted, "string binary, places array<int>"))
+    windows = strings.join(large, "minimiser", "left_semi").select(*columns).mapInPandas(apart, "window binary, string binary, place int, uses bigint")
+    often = windows.groupBy("window").agg(F.sum("uses").alias("n")).where("n > 1").select("window")
+    spread = windows.join(often, "window", "left_semi").groupBy("string").agg(F.collect_list("place").alias("places"))
+    starts = F.transform("places", lambda place: F.col("start") + place)
+    return uses.join(small.unionByName(spread), "string").groupBy(*text).agg(F.array_distinct(F.flatten(F.collect_list(starts))).alias("starts"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:

@@ -7,6 +7,7 @@ import gc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyshelf import fs
 from keyshelf.session import fresh_path
 
 
@@ -26,7 +27,14 @@ def settled(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = fresh_path(spark, "steps")
     frame.write.parquet(path)
+    fs.mark_created(fs.qualify(spark, path))
     del frame
     gc.collect()
     spark.sparkContext._jvm.System.gc()
     return spark.read.parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``settled`` wrote, when everything made from it is written, too."""
+    for folder in {path.rsplit("/", 1)[0] for path in table.inputFiles()}:
+        fs.remove_own(table.sparkSession, folder)
