@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.components import components
-from keyshelf.llm.steps import settled
+from keyshelf.llm.steps import discard, settled
 from keyshelf.llm.words import FOLDED, run_numbers, word_numbers
 
 # N-gram frequencies are kept by hash in this many counters.  They only set
@@ -144,13 +144,15 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
 
     # Only sets of similar size can be similar, so each is entered in the band of its size and in the next one.
     band = F.floor(F.log("n") / (1.001 * math.log(100 / percent))).cast("int")
-    grams = rows.select(F.col("row_no").alias("set_no"), "n", "prefix").join(sets.select("set_no", "copies"), "set_no").select(
-        "set_no", "copies", "n", F.explode("prefix").alias("gram"))
-    often = grams.groupBy("gram").count().where("count > 1").select("gram")
+    bases = settled(rows.select(F.col("row_no").alias("set_no"), "n", "prefix").join(sets.select("set_no", "copies"), "set_no"))
+    grams = bases.select("set_no", "copies", "n", F.explode("prefix").alias("gram"))
+    often = settled(grams.groupBy("gram").count().where("count > 1").select("gram"))
     shared = settled(grams.join(often, "gram", "left_semi").select("set_no", "copies", "gram", F.explode(F.array(band, band + 1)).alias("band")))
+    discard(bases)
     buckets = shared.groupBy("gram", "band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "set_no")).alias("top")).where("size > 1")
     members = settled(shared.join(buckets.select("gram", "band", "size", F.col("top.set_no").alias("top")), ["gram", "band"]))
     pairs = settled(members.where((F.col("size") > SMALL) & (F.col("set_no") != F.col("top"))).select(F.col("set_no").alias("a"), F.col("top").alias("b")).distinct())
+    discard(shared)
 
     # The few sets of a small bucket are paired with each other; sizes of sets and of their parts rule most pairs out.
     both = F.flatten(F.transform("m", lambda x: F.transform(F.filter("m", lambda y: y < x), lambda y: F.struct(y.alias("a"), x.alias("b")))))
@@ -160,6 +162,7 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
         direct = direct.join(rows.select(F.col("row_no").alias(side), F.col("n").alias(f"{side}_n"), F.col("parts").alias(f"{side}_parts")), side)
     shareable = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     direct = settled(direct.where(shareable * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b"))
+    discard(members)
 
     # The texts of compared sets, one for each set.
     wanted = pairs.unionByName(direct).select(F.explode(F.array("a", "b")).alias("set_no")).distinct()
