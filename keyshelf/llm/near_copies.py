@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,10 +28,12 @@ from keyshelf.llm.components import components
 from keyshelf.llm.steps import discard, settled
 from keyshelf.llm.words import FOLDED, run_numbers, word_numbers
 
-# N-gram frequencies are kept by hash in this many counters.  They only set
-# the order in which n-grams are indexed, so their precision is no matter of
-# correctness.
-COUNTERS = 1 << 16
+# N-gram frequencies are kept by hash, in a counter for about this many bytes of
+# text, but in no more than MOST_COUNTERS (32 MB).  They only set the order in
+# which n-grams are indexed, so their precision is no matter of correctness.
+BYTES_PER_COUNTER = 128
+MOST_COUNTERS = 1 << 24
+_BLOCK = 1 << 16  # counters sent in one row
 # Sets that share an n-gram are compared with a leader if they are more than this, else with each other.
 SMALL = 8
 _PARTS = 4
@@ -53,21 +56,34 @@ def _grams_again(text: str, n_words: int) -> np.ndarray:
 
 
 def gram_frequencies(docs: DataFrame, n_words: int) -> np.ndarray:
-    """How often n-grams of each counter occur in all texts."""
+    """How often n-grams of each counter occur in all texts, up to 65,535 times."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(MOST_COUNTERS, max(_BLOCK, 1 << (n_bytes // BYTES_PER_COUNTER).bit_length()))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = np.zeros(counters, dtype=np.uint32)
         for batch in batches:
-            slots = [np.zeros(0, dtype=np.uint16), *[(_all_grams(text, n_words) % COUNTERS).astype(np.uint16) for text in batch["text"]]]
-            total += np.bincount(np.concatenate(slots), minlength=COUNTERS)
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+            for text in batch["text"]:
+                slots, n = np.unique(_all_grams(text, n_words) % counters, return_counts=True)
+                total[slots] += n.astype(np.uint32)
+        for no, block in enumerate(total.reshape(-1, _BLOCK)):
+            if block.any():
+                yield pd.DataFrame({"block": [no], "counts": [zlib.compress(block.tobytes(), 1)]})
+
+    def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for no, counts in zip(batch["block"], batch["counts"]):
+                block = np.frombuffer(zlib.decompress(counts), dtype=np.uint32)
+                totals[no] = totals.get(no, 0) + block.astype(np.int64)
+        for no, total in totals.items():
+            yield pd.DataFrame({"block": [no], "counts": [zlib.compress(np.minimum(total, 65535).astype(np.uint16).tobytes(), 1)]})
 
-    rows = docs.select("text").mapInPandas(counted, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).collect()
-    frequencies = np.zeros(COUNTERS, dtype=np.int64)
-    for slot, n in rows:
-        frequencies[slot] = n
-    return frequencies
+    row = "block int, counts binary"
+    frequencies = np.zeros((counters // _BLOCK, _BLOCK), dtype=np.uint16)
+    for no, counts in docs.select("text").mapInPandas(counted, row).repartition("block").mapInPandas(added, row).collect():
+        frequencies[no] = np.frombuffer(zlib.decompress(counts), dtype=np.uint16)
+    return frequencies.ravel()
 
 
 def _indexed(docs: DataFrame, n_words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
@@ -80,7 +96,7 @@ def _indexed(docs: DataFrame, n_words: int, percent: int, frequencies: np.ndarra
             for text in batch["text"]:
                 grams = _grams(text, n_words)
                 n = len(grams)
-                rare_first = grams[np.argsort(frequencies[grams % COUNTERS], kind="stable")]
+                rare_first = grams[np.argsort(frequencies[grams % len(frequencies)], kind="stable")]
                 prefix = rare_first[: n - -(-n * percent // 100) + 1]
                 parts = np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=32)
                 found.append((n, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), prefix.view(np.int64), parts))
