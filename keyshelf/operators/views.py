@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from keyshelf.operators.lookup import distinct_keys, lookup, prefix_ranges
 from keyshelf.operators.ranges import choose_splits
 from keyshelf.operators.table import KeyedTable, create_table
+from keyshelf.session import keep
 
 
 def view_rows(base_rows: DataFrame, by: Sequence[str], base_key: Sequence[str], include: Sequence[str],
@@ -50,22 +51,23 @@ def refresh_view(view: KeyedTable, old_rows: DataFrame, new_rows: DataFrame) ->
     ``old_rows`` are the stored base rows of every changed key as they were
     before the change (any columns including the view's ``by`` and the base
     key); ``new_rows`` are the rows of those keys after the change (deleted
-    keys absent).  View rows of changed keys leave, and the new rows that
-    pass the filter enter; only view ranges holding either are rewritten.
+    keys absent).  Only view ranges in which a row leaves, enters or gets
+    another value are rewritten.
     """
     d = view.desc["view"]
     by, base_key, include, where = d["by"], d["base_key"], d["include"], d["where"]
     vkey = view.key
-    gone = old_rows.select(*by, *base_key)
-    entering = view_rows(new_rows, by, base_key, include, where)
-    affected = gone.select(*vkey).unionByName(entering.select(*vkey))
-    touched = sorted(r[0] for r in view.route(affected).select("range_id").distinct().collect())
+    cols = view.schema.fieldNames()
+    entering = keep(view_rows(new_rows, by, base_key, include, where).select(*cols))
+    held = view.route(old_rows.select(*vkey).unionByName(entering.select(*vkey))).select("range_id").distinct()
+    changed_keys = old_rows.select(*base_key).unionByName(new_rows.select(*base_key)).distinct()
+    stored = keep(view.read(ranges=[r[0] for r in held.collect()]).join(changed_keys, base_key, "left_semi").select(*cols))
+    gone, come = keep(view.route(stored.exceptAll(entering))), keep(view.route(entering.exceptAll(stored)))
+    touched = sorted(r[0] for r in gone.unionByName(come).select("range_id").distinct().collect())
     if not touched:
         return view._commit()
-    changed_keys = old_rows.select(*base_key).unionByName(new_rows.select(*base_key)).distinct()
-    kept = view.read(ranges=touched, with_range_id=True).join(changed_keys, base_key, "left_anti")
-    rows = kept.drop("range_id").unionByName(entering.select(*kept.drop("range_id").columns))
-    return view.replace_ranges(view.route(rows), touched)
+    kept = view.read(ranges=touched, with_range_id=True).join(gone.select(*base_key), base_key, "left_anti")
+    return view.replace_ranges(kept.unionByName(come.select(*kept.columns)), touched)
 
 
 def lookup_via(view: KeyedTable, base: KeyedTable, values: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

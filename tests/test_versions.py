@@ -11,6 +11,7 @@ from keyshelf.operators.maintain import apply_versioned, delete_keys, upsert
 from keyshelf.operators.table import ConflictError, KeyedTable, create_table
 from keyshelf.operators.totals import create_totals, refresh_totals
 from keyshelf.operators.versions import expire_versions, open_group, publish
+from keyshelf.operators.views import create_view, refresh_view
 from keyshelf.plans import history
 from keyshelf.plans.history import patch_columns, version_history
 from keyshelf.plans.near_keys import folded, suggest_keys
@@ -172,3 +173,13 @@ def test_names_are_folded_step_by_step(spark, scratch):
     asked = spark.createDataFrame([(1, "EVA"), (1, "EVA"), (2, "eva"), (3, "y"), (3, None), (None, "x")], "id bigint, name string")
     found = suggest_keys(create_table(stored, scratch, ["id", "name"], []), asked)
     assert sorted(map(tuple, found.collect())) == [(1, "EVA", "eva ", 2), (1, "EVA", "Éva", 2)]
+
+
+def test_view_ranges_without_an_altered_row_keep_their_files(spark, table, scratch):
+    view = create_view(table, scratch + "/by_dept", ["dept"], ["salary"], "salary IS NOT NULL", n_splits=6)
+    old = table.read().where("id in (3, 4, 5)")
+    new = old.withColumn("descr", F.lit("other text")).withColumn("salary", F.when(F.col("id") == 4, F.lit(None)).otherwise(F.col("salary")))
+    after = refresh_view(view, old, new)
+    moved = {r for r in view.ranges if after.ranges.get(r) != view.ranges[r]}
+    assert moved == {r.range_id for r in view.read(with_range_id=True).where("id = 4").collect()}
+    assert sorted(r.id for r in after.read().collect()) == sorted(r.id for r in view.read().where("id != 4").collect())
