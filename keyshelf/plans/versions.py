@@ -40,9 +40,11 @@ DATED_TABLES_SQL = "WITH " + CHANGE_RULES_SQL + "".join(f""",
 APRIL, JULY = (dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7))
 
 
-def _winners_before(changes: DataFrame, date: dt.datetime | None) -> DataFrame:
-    """The winning change per key among those that arrived before ``date``; without one, among all."""
-    return winner_rows(winners(changes if date is None else changes.where(F.col("arrived_at") < F.lit(date))))
+def _winners_between(changes: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """The winning change per key among those that arrived from ``start`` on and before ``end``; None is open."""
+    arrived = F.col("arrived_at")
+    return winner_rows(winners(changes.where(
+        (F.lit(True) if start is None else F.coalesce(arrived >= F.lit(start), F.lit(True))) & (F.lit(True) if end is None else arrived < F.lit(end)))))
 
 
 # ---------------------------------------------------------------- writers side by side
@@ -89,8 +91,9 @@ def kept_emp_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the two newest of four versions of ``emp``, read after a clean-up that keeps those two."""
     table = working_copy(keyed_table(spark, folder))
     changes = keep(dated_changes(store_table(spark, folder, "emp_changes")))
-    for date in (APRIL, JULY, None):
-        table = apply_versioned(table, _winners_before(changes, date))
+    # The table remembers what was applied, so each version only takes what arrived since the one before.
+    for start, end in ((None, APRIL), (APRIL, JULY), (JULY, None)):
+        table = apply_versioned(table, _winners_between(changes, start, end))
     expire_versions(table, keep=2)
     third, fourth = (KeyedTable.open(spark, table.root, table.name, v).read().select(F.lit(v).alias("table_version"), "*") for v in (3, 4))
     return third.unionByName(fourth)
@@ -121,8 +124,8 @@ def depts_per_commit(spark: SparkSession, folder: str) -> DataFrame:
     view = create_view(table, fresh_path(spark, "views", "emp_by_dept"), BY, INCLUDE, WHERE)
     changes = keep(dated_changes(store_table(spark, folder, "emp_changes")))
     commit = publish(spark, root, "emp", {"table": table, "view": view}, after=0)
-    for date in (APRIL, None):
-        commit = update_with_view(spark, root, "emp", commit, _winners_before(changes, date))
+    for start, end in ((None, APRIL), (APRIL, None)):
+        commit = update_with_view(spark, root, "emp", commit, _winners_between(changes, start, end))
     read = []
     for no in range(1, commit + 1):
         seen = open_group(spark, root, "emp", no)
