@@ -20,10 +20,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from keyshelf.operators.lookup import distinct_keys, lookup, prefix_ranges
 from keyshelf.operators.ranges import choose_splits
-from keyshelf.operators.table import KeyedTable, create_table
+from keyshelf.operators.table import CHANGE, NEW, REMOVED, KeyedTable, create_table
 from keyshelf.session import keep
 
 
@@ -66,8 +67,7 @@ def refresh_view(view: KeyedTable, old_rows: DataFrame, new_rows: DataFrame) ->
     touched = sorted(r[0] for r in gone.unionByName(come).select("range_id").distinct().collect())
     if not touched:
         return view._commit()
-    kept = view.read(ranges=touched, with_range_id=True).join(gone.select(*base_key), base_key, "left_anti")
-    return view.replace_ranges(kept.unionByName(come.select(*kept.columns)), touched)
+    return view.change_ranges(gone.withColumn(CHANGE, F.lit(REMOVED)).unionByName(come.withColumn(CHANGE, F.lit(NEW))), touched)
 
 
 def lookup_via(view: KeyedTable, base: KeyedTable, values: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -12,8 +12,7 @@ from keyshelf.operators.lookup import lookup
 from keyshelf.operators.maintain import apply_versioned
 from keyshelf.operators.totals import create_totals, refresh_totals
 from keyshelf.operators.views import create_view, lookup_via, refresh_view
-from keyshelf.plans.changelog import CHANGE_RULES_SQL, diff_rows
-from keyshelf.plans.maintenance import apply_change_log
+from keyshelf.plans.changelog import CHANGE_RULES_SQL, diff_rows, split_valid_changes
 from keyshelf.session import fresh_path, keep, workspace
 from keyshelf.sources.catalog import keyed_table, store_table, working_copy
 
@@ -55,11 +54,11 @@ def refreshed_dept_view(spark: SparkSession, folder: str) -> DataFrame:
     """
     base, view = build_dept_view(spark, folder)
     base = working_copy(base)
-    changes = store_table(spark, folder, "emp_changes")
-    keys = valid_changes(changes).select("id", "name").distinct()
-    old_rows = lookup(base, keys).checkpoint()
-    new_base = apply_change_log(base, changes, fresh_path(spark, "quarantine", "changes"))
-    new_rows = lookup(new_base, keys)
+    valid = split_valid_changes(store_table(spark, folder, "emp_changes"), fresh_path(spark, "quarantine", "changes"))
+    changes = keep(winner_rows(winners(valid)))
+    keys = changes.select(*base.key)
+    old_rows = keep(lookup(base, keys).select(*BY, *base.key, *INCLUDE))
+    new_rows = lookup(apply_versioned(base, changes), keys)
     return refresh_view(view, old_rows, new_rows).read()
 
 
