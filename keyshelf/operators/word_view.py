@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from keyshelf.operators.lookup import lookup_prefix
 from keyshelf.operators.ranges import choose_splits
-from keyshelf.operators.table import KeyedTable, create_table
+from keyshelf.operators.table import CHANGE, NEW, REMOVED, KeyedTable, create_table
 from keyshelf.session import keep
 
 
@@ -49,14 +49,17 @@ def refresh_word_view(view: KeyedTable, old_rows: DataFrame, new_rows: DataFrame
     after the change.  Only words that enter or leave a row count, and only
     ranges that hold one of them are rewritten.
     """
-    key, column = view.key, view.desc["words"]
-    old, new = (keep(_entries(rows, key[1:], column)) for rows in (old_rows, new_rows))
-    gone, come = keep(view.route(old.join(new, key, "left_anti"))), keep(view.route(new.join(old, key, "left_anti")))
-    touched = [r[0] for r in gone.unionByName(come).select("range_id").distinct().collect()]
-    if not touched:
-        return view
-    kept = view.read(ranges=touched, with_range_id=True).join(gone, key, "left_anti")
-    return view.replace_ranges(kept.unionByName(come.select(*kept.columns)), touched)
+    base_key, column = view.key[1:], view.desc["words"]
+    old, new = (rows.select(*base_key, distinct_words(column).alias(side))
+                for rows, side in ((old_rows, "old"), (new_rows, "new")))
+    # Compared row by row, so that words that stay are never spread out.
+    none = F.array().cast("array<string>")
+    both = old.join(new, base_key, "full").select(*base_key, F.coalesce("old", none).alias("old"), F.coalesce("new", none).alias("new"))
+    entry = lambda change: lambda word: F.struct(word.alias("word"), F.lit(change).alias(CHANGE))
+    changed = F.concat(F.transform(F.array_except("old", "new"), entry(REMOVED)), F.transform(F.array_except("new", "old"), entry(NEW)))
+    entries = keep(view.route(both.select(*base_key, F.inline(changed))))
+    touched = [r[0] for r in entries.select("range_id").distinct().collect()]
+    return view.change_ranges(entries, touched) if touched else view
 
 
 def find_by_words(view: KeyedTable, searches: DataFrame, search: str, text: str) -> DataFrame:
