@@ -1,14 +1,8 @@
-import os
 import tempfile
 
 import pytest
 
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (required: TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

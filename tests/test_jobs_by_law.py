@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from keyshelf.functions.keys import sort_key
 from keyshelf.plans import files, ranges, schema
 

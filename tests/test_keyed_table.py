@@ -115,7 +115,7 @@ def test_lookup_reads_only_ranges_holding_keys(spark, scratch):
 def test_projection_reads_only_requested_columns(spark):
     import os
 
-    from conftest import data_dir
+    from helpers import data_dir
     from keyshelf.plans.reads import emp_projection
 
     df = emp_projection(spark, os.path.join(data_dir(), "sf0.001"))
