@@ -12,7 +12,10 @@ missed with a probability of about 3 in 100,000.
 
 Near copies of one text never part.  Two passes over a few trees therefore link
 them sparsely at first, and after each only sets of different components are
-compared.  Every link is confirmed on the full sets.
+compared.  In a large node most sets are then of one component, and the few
+outside it are compared with the whole node.  So are all that remain together
+after the last branching, however many: no node is cut.  Every link is confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -34,7 +37,9 @@ from keyshelf.llm.words import FOLDED, run_numbers, word_numbers
 TOKENS = 64
 FIRST = 4  # tokens in the path to the first node of a tree
 LEVELS = 4  # further branchings of nodes that stay large
-SMALL = 16  # sets in a node that is compared exhaustively
+SMALL = 16  # sets in a node that is compared exhaustively at once
+OUTSIDE = 64  # a larger node branches if at least this many sets are outside its main component
+BLOCK = 1024  # sets of a large node that one comparison takes from either side
 BINS = 512  # equal parts of the number range; a sample of a set is the least n-gram in each
 # Standard deviations under the bound, from which on a pair is confirmed.
 _MARGIN = 4
@@ -83,52 +88,87 @@ def _token(place: Column) -> Column:
     return F.element_at("tokens", (place + 1).cast("int"))
 
 
-def small_nodes(sets: DataFrame, trees: range, levels: int) -> DataFrame:
-    """``path`` and ``set_no`` of nodes that hold two to ``SMALL`` sets, of more than one component.
+def _in_trees(sets: DataFrame, trees: range) -> DataFrame:
+    """Every set at the first node of each tree."""
+    starts = [F.xxhash64(F.lit(tree), *[_token(F.lit(p)) for p in _PLACES[tree]]) for tree in trees]
+    return sets.select("set_no", "component", F.explode(F.array(*starts)).alias("path"))
+
+
+def _mixed_nodes(now: DataFrame) -> DataFrame:
+    """``path`` and ``size`` of the nodes that hold sets of more than one component."""
+    nodes = now.groupBy("path").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("set_no")).alias("members")).where("low < high")
+    # Trees often bring the same few sets together; one node of them is enough.
+    few = F.when(F.col("size") <= SMALL, F.col("members")).otherwise(F.col("path"))
+    return settled(nodes.groupBy("size", few.alias("members")).agg(F.min("path").alias("path")).select("path", "size"))
+
+
+def dealt_nodes(sets: DataFrame, trees: range) -> DataFrame:
+    """``path`` and ``set_no`` of small nodes to look for first links in.
 
-    ``sets`` holds ``set_no``, ``component`` and ``tokens``.  Nodes that are
-    still large after ``levels`` branchings hold near copies of one another;
-    they are dealt at random into small nodes, differently in every tree.
+    Large nodes are dealt at random into small ones, differently in every
+    tree.  That links most near copies; the others are left to ``grown_nodes``.
     """
-    starts = [F.xxhash64(F.lit(tree), *[_token(F.lit(p)) for p in _PLACES[tree]]) for tree in trees]
-    now = sets.select("set_no", "component", F.explode(F.array(*starts)).alias("path"))
-    found = []
+    now = _in_trees(sets, trees)
+    now = now.join(_mixed_nodes(now), "path")
+    part = F.when(F.col("size") > SMALL, F.pmod(F.xxhash64("path", "set_no"), F.ceil(F.col("size") * 2 / SMALL))).otherwise(F.lit(0))
+    return now.select(F.xxhash64("path", part).alias("path"), "set_no")
+
+
+def grown_nodes(sets: DataFrame, trees: range, levels: int = LEVELS) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes in which all sets of different components are to be compared, small and large ones.
+
+    ``sets`` holds ``set_no``, ``component`` and ``tokens``.  Small nodes have
+    ``path`` and ``set_no``; large ones also ``component``, the ``main`` one of
+    the node, its ``size`` and how many sets are ``outside`` the main component.
+    """
+    now, small, large = _in_trees(sets, trees), [], []
     for level in range(levels + 1):
-        nodes = now.groupBy("path").agg(
-            F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.bit_xor(F.xxhash64("set_no")).alias("members")).where("low < high")
-        # Trees often bring the same few sets together; one node of them is enough.
-        few = F.when(F.col("size") <= SMALL, F.col("members")).otherwise(F.col("path"))
-        nodes = settled(nodes.groupBy("size", few.alias("members")).agg(F.min("path").alias("path")).select("path", "size"))
-        found.append(now.join(nodes.where(F.col("size") <= SMALL), "path").select("path", "set_no"))
-        large = nodes.where(F.col("size") > SMALL)
-        if large.isEmpty():
+        nodes = _mixed_nodes(now)
+        small.append(now.join(nodes.where(F.col("size") <= SMALL), "path").select("path", "set_no"))
+        more = nodes.where(F.col("size") > SMALL)
+        if more.isEmpty():
             break
-        now = now.join(large, "path")
+        now = settled(now.join(more, "path"))
+        parts = now.groupBy("path", "component").agg(F.count("*").alias("n"))
+        main = parts.groupBy("path").agg(F.max(F.struct("n", "component")).alias("main"))
+        now = settled(now.join(main, "path").select(
+            "path", "set_no", "component", F.col("main.component").alias("main"), "size", (F.col("size") - F.col("main.n")).alias("outside")))
         if level == levels:
-            part = F.pmod(F.xxhash64("path", "set_no"), F.ceil(F.col("size") * 2 / SMALL))
-            found.append(now.select(F.xxhash64("path", part).alias("path"), "set_no"))
+            large.append(now)
+            break
+        large.append(now.where(F.col("outside") < OUTSIDE))
+        now = now.where(F.col("outside") >= OUTSIDE)
+        if now.isEmpty():
             break
         places = [F.pmod(F.xxhash64("path", F.lit(i)), F.lit(TOKENS)) for i in range(2)]
         further = F.array_distinct(F.array(*[F.xxhash64("path", p, _token(p)) for p in places]))
         now = settled(now.join(sets.select("set_no", "tokens"), "set_no").select("set_no", "component", F.explode(further).alias("path")))
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, large) if large else None
 
 
-def alike(samples: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int, sparse: bool) -> list[tuple[int, int]]:
-    """Pairs of sets in different components whose samples allow a similarity of ``percent``.
+def likeness(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of equal n-grams in samples ``x`` and ``y``, and whether each allows a similarity of ``percent``.
 
-    With ``sparse`` only as many as it takes to connect the sets, most alike first.
+    ``sizes`` adds up the sizes of both sets.
     """
-    first, second = np.triu_indices(len(samples), 1)
-    x, y = samples[first], samples[second]
     seen = np.maximum(((x > 0) | (y > 0)).sum(axis=1), 1)
     share = ((x == y) & (x > 0)).sum(axis=1) / seen
     bound = percent / 100
     # What the bins leave out of both sets together makes the share uncertain.
-    unseen = np.maximum(1 - seen * (1 + bound) / (sizes[first] + sizes[second]), 0)
-    least = bound - _MARGIN * np.sqrt(bound * (1 - bound) * unseen / seen) - 1 / seen
-    fit = np.flatnonzero((share >= least) & (component[first] != component[second]))
+    unseen = np.maximum(1 - seen * (1 + bound) / sizes, 0)
+    return share, share >= bound - _MARGIN * np.sqrt(bound * (1 - bound) * unseen / seen) - 1 / seen
+
+
+def alike(samples: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int, sparse: bool) -> list[tuple[int, int]]:
+    """Pairs of sets in different components whose samples allow a similarity of ``percent``.
+
+    With ``sparse`` only as many as it takes to connect the sets, most alike first.
+    """
+    first, second = np.triu_indices(len(samples), 1)
+    share, fits = likeness(samples[first], samples[second], sizes[first] + sizes[second], percent)
+    fit = np.flatnonzero(fits & (component[first] != component[second]))
     pairs = [(int(first[i]), int(second[i])) for i in fit[np.argsort(-share[fit], kind="stable")]]
     if not sparse:
         return pairs
@@ -164,6 +204,39 @@ def candidates(sets: DataFrame, nodes: DataFrame, percent: int, sparse: bool) ->
     return members.select("path", "set_no", "component", "n", "sample").mapInPandas(compared, "a bigint, b bigint").distinct()
 
 
+def candidates_outside(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of a set outside the main component of a large node and any other of the node.
+
+    Both sides come in blocks, so no task needs to hold a whole node.
+    """
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Block after block; the rows come sorted, so one block may span two batches."""
+        def rows():
+            for batch in batches:
+                yield from zip(zip(batch["path"], batch["i"], batch["j"]), batch["asks"], batch["set_no"], batch["component"], batch["n"], batch["sample"])
+
+        for _, block in groupby(rows(), key=lambda row: row[0]):
+            _, asks, set_no, component, sizes, samples = zip(*block)
+            asks, set_no, component, sizes = map(np.array, (asks, set_no, component, sizes))
+            samples = np.frombuffer(b"".join(samples), dtype=np.uint8).reshape(-1, BINS)
+            held = np.flatnonzero(~asks)
+            known = samples[held]
+            for one in np.flatnonzero(asks):
+                _, fits = likeness(known, samples[one], sizes[held] + sizes[one], percent)
+                others = set_no[held[fits & (component[held] != component[one])]]
+                if len(others):
+                    yield pd.DataFrame({"a": np.minimum(others, set_no[one]), "b": np.maximum(others, set_no[one])})
+
+    down, across = (F.ceil(F.col(n) / BLOCK) for n in ("outside", "size"))
+    own, each = (lambda n: F.pmod(F.xxhash64("set_no"), n)), (lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)))
+    held = nodes.select("path", "set_no", F.lit(False).alias("asks"), each(down).alias("i"), own(across).alias("j"))
+    asking = nodes.where("component != main").select("path", "set_no", F.lit(True).alias("asks"), own(down).alias("i"), each(across).alias("j"))
+    block = ["path", "i", "j"]
+    members = held.unionByName(asking).join(sets.select("set_no", "component", "n", "sample"), "set_no").repartition(*block).sortWithinPartitions(*block)
+    return members.select(*block, "asks", "set_no", "component", "n", "sample").mapInPandas(compared, "a bigint, b bigint").distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs whose full sets of n-grams reach the bound; ``texts`` holds ``set_no`` and ``text``."""
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,8 +272,11 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, trees:
         F.col("row_no").alias("set_no"), "n", "tokens", "sample", F.xxhash64("row.doc_id").alias("id_hash"), "text_hash"))
 
     def links(labelled: DataFrame, trees: range, sparse: bool) -> DataFrame:
-        nodes = settled(small_nodes(labelled, trees, 0 if sparse else LEVELS))
-        pairs = settled(candidates(labelled, nodes, percent, sparse))
+        small, large = (dealt_nodes(labelled, trees), None) if sparse else grown_nodes(labelled, trees)
+        pairs = candidates(labelled, settled(small), percent, sparse)
+        if large is not None:
+            pairs = pairs.unionByName(candidates_outside(labelled, large, percent)).distinct()
+        pairs = settled(pairs)
         wanted = sets.select("set_no", "id_hash", "text_hash").join(pairs.select(F.explode(F.array("a", "b")).alias("set_no")).distinct(), "set_no")
         hashes = ["text_hash", "id_hash"]
         texts = docs.withColumn("id_hash", F.xxhash64("doc_id")).join(wanted, hashes).dropDuplicates(hashes).select("set_no", "text")

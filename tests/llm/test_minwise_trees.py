@@ -49,6 +49,19 @@ def test_groups_of_edited_copies(spark):
     assert sorted(map(tuple, near_duplicates(docs, n_words=2).collect())) == _brute(rows, 2, 80)
 
 
+def test_links_in_a_large_group_of_texts_just_below_the_bound(spark):
+    """All texts share 100 words, which is too few to link them; every tenth shares more with the one before it."""
+    texts = {}
+    for i in range(800):
+        own = [f"own{i}x{k}" for k in range(14)]
+        if i % 10 == 5:  # shares half of its own words with the text before
+            own[:8] = [f"own{i - 1}x{k}" for k in range(8)]
+        texts[i] = " ".join([f"common{k}" for k in range(100)] + own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, n_words=1, trees=6).collect()}
+    assert found == {i: i - 1 if i % 10 == 5 else i for i in texts}
+
+
 def test_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (None, "")], "doc_id long, text string")
     assert sorted(map(str, map(tuple, near_duplicates(docs).collect()))) == ["(4, 1, 4)", "(None, 0, None)", "(None, 1, 4)"]
