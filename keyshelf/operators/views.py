@@ -61,13 +61,17 @@ def refresh_view(view: KeyedTable, old_rows: DataFrame, new_rows: DataFrame) ->
     cols = view.schema.fieldNames()
     entering = keep(view_rows(new_rows, by, base_key, include, where).select(*cols))
     held = view.route(old_rows.select(*vkey).unionByName(entering.select(*vkey))).select("range_id").distinct()
-    changed_keys = old_rows.select(*base_key).unionByName(new_rows.select(*base_key)).distinct()
-    stored = keep(view.read(ranges=[r[0] for r in held.collect()]).join(changed_keys, base_key, "left_semi").select(*cols))
-    gone, come = keep(view.route(stored.exceptAll(entering))), keep(view.route(entering.exceptAll(stored)))
-    touched = sorted(r[0] for r in gone.unionByName(come).select("range_id").distinct().collect())
+    changed_keys = old_rows.select(*base_key).unionByName(new_rows.select(*base_key))
+    stored = view.read(ranges=[r[0] for r in held.collect()]).join(changed_keys, base_key, "left_semi").select(*cols)
+    # How many more of each row enter than are stored; rows that stay as they are cancel out.
+    both = stored.withColumn("_more", F.lit(-1)).unionByName(entering.withColumn("_more", F.lit(1)))
+    more = both.groupBy(*cols).agg(F.sum("_more").cast("int").alias("_more")).where("_more != 0")
+    change = F.when(F.col("_more") < 0, REMOVED).otherwise(NEW)
+    changes = keep(view.route(more.select(*cols, F.explode(F.array_repeat(change, F.abs("_more"))).alias(CHANGE))))
+    touched = sorted(r[0] for r in changes.select("range_id").distinct().collect())
     if not touched:
         return view._commit()
-    return view.change_ranges(gone.withColumn(CHANGE, F.lit(REMOVED)).unionByName(come.withColumn(CHANGE, F.lit(NEW))), touched)
+    return view.change_ranges(changes, touched)
 
 
 def lookup_via(view: KeyedTable, base: KeyedTable, values: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

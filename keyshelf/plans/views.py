@@ -55,7 +55,7 @@ def refreshed_dept_view(spark: SparkSession, folder: str) -> DataFrame:
     base, view = build_dept_view(spark, folder)
     base = working_copy(base)
     valid = split_valid_changes(store_table(spark, folder, "emp_changes"), fresh_path(spark, "quarantine", "changes"))
-    changes = keep(winner_rows(winners(valid)))
+    changes = keep(base.route(winner_rows(winners(valid))))
     keys = changes.select(*base.key)
     old_rows = keep(lookup(base, keys).select(*BY, *base.key, *INCLUDE))
     new_rows = lookup(apply_versioned(base, changes), keys)
@@ -116,7 +116,7 @@ def refreshed_dept_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount and salary figures per department, kept current from the change log without a rebuild."""
     base = working_copy(keyed_table(spark, folder))
     totals = create_totals(base, fresh_path(spark, "views", "dept_totals"), "dept", "salary")
-    changes = keep(winner_rows(winners(valid_changes(store_table(spark, folder, "emp_changes")))))
+    changes = keep(base.route(winner_rows(winners(valid_changes(store_table(spark, folder, "emp_changes"))))))
     changed = apply_versioned(base, changes)
     keys = changes.select(*base.key)
     view = refresh_totals(totals, lookup(base, keys), lookup(changed, keys), changed)
