@@ -111,7 +111,7 @@ def update_with_view(spark: SparkSession, root: str, group: str, commit: int, ch
     """Apply one winning change per key to the table of a group and to its view, and show both in the next commit."""
     now = open_group(spark, root, group, commit)
     table, view = now["table"], now["view"]
-    changes = keep(changes)
+    changes = keep(table.route(changes))
     changed = apply_versioned(table, changes)
     keys = changes.select(*table.key)
     refreshed = refresh_view(view, lookup(table, keys), lookup(changed, keys))
