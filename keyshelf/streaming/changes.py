@@ -30,6 +30,7 @@ from keyshelf.operators.maintain import apply_versioned, upsert_ranked
 from keyshelf.operators.table import KeyedTable
 from keyshelf.operators.views import refresh_view
 from keyshelf.plans.loads import parse_lines
+from keyshelf.session import keep
 
 EPOCH = "stream_epoch"
 
@@ -64,12 +65,12 @@ def apply_change_stream(stream: DataFrame, table: KeyedTable, state: str, checkp
             if fs.exists(spark, seen_path):
                 earlier = spark.read.parquet(seen_path).where(F.col("epoch") < epoch).select("change_seq")
                 first = first.join(earlier, "change_seq", "left_anti")
-            first = first.withColumn("reason", invalid_reason()).checkpoint()
+            first = keep(first.withColumn("reason", invalid_reason()))
             _write_epoch(first.select("change_seq"), seen_path, epoch)
             _write_epoch(first.where(F.col("reason").isNotNull()).select("change_seq", "batch_id", "reason"),
                          f"{state}/quarantine", epoch)
             valid = first.where(F.col("reason").isNull()).drop("reason").withColumn("op", norm_op())
-            win = winner_rows(winners(valid)).checkpoint()
+            win = keep(base.route(winner_rows(winners(valid))))
             if view_at is not None:
                 # Keys and their rows before the change, kept until the view commits.
                 _write_epoch(win.select(*base.key), f"{state}/view_keys", epoch)
@@ -127,7 +128,7 @@ def load_line_stream(stream: DataFrame, table: KeyedTable, quarantine: str, chec
         t = KeyedTable.open(spark, root, name)
         if _done(t, checkpoint, epoch):
             return
-        parsed = parse_lines(batch).checkpoint()
+        parsed = keep(parse_lines(batch))
         _write_epoch(parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"),
                      quarantine, epoch)
         ok = parsed.where(F.col("reason").isNull())
