@@ -13,9 +13,11 @@ missed with a probability of about 3 in 100,000.
 Near copies of one text never part.  Two passes over a few trees therefore link
 them sparsely at first, and after each only sets of different components are
 compared.  In a large node most sets are then of one component, and the few
-outside it are compared with the whole node.  So are all that remain together
-after the last branching, however many: no node is cut.  Every link is confirmed
-on the full sets.
+outside it are compared with the whole node.  Where a large component would meet
+the same few sets in node after node, one node takes the place of these: it holds
+the whole component and all those sets.  All that remain together after the last
+branching are compared, too, however many: no node is cut.  Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -116,6 +118,26 @@ def dealt_nodes(sets: DataFrame, trees: range) -> DataFrame:
     return now.select(F.xxhash64("path", part).alias("path"), "set_no")
 
 
+def _whole_components(sets: DataFrame, now: DataFrame, n_trees: int, level: int) -> tuple[DataFrame, DataFrame]:
+    """Nodes of a whole component and the sets it meets, and the rest of the large nodes ``now``.
+
+    A node gives way when most of it is one component, and so much of that one
+    that the sets outside meet about all of it over all trees.  The component
+    must be as large as all sets it meets, so these add little by being
+    compared with each other.
+    """
+    totals = sets.groupBy(F.col("component").alias("main")).agg(F.count("*").alias("total"))
+    near = F.col("outside") * 2 <= F.col("size")
+    now = settled(now.join(totals, "main").withColumn("whole", near & ((F.col("size") - F.col("outside")) * n_trees >= F.col("total"))))
+    met = settled(now.where("whole and component != main").select("set_no", "component", "main", "total").distinct())
+    taken = settled(met.groupBy("main", "total").agg(F.count("*").alias("outside")).where("outside <= total"))
+    own = sets.select("set_no", "component", F.col("component").alias("main"))
+    made = own.unionByName(met.drop("total")).join(taken, "main").select(
+        F.xxhash64("main", F.lit(level)).alias("path"), "set_no", "component", "main", (F.col("total") + F.col("outside")).alias("size"), "outside")
+    left = now.join(taken.select("main", F.lit(True).alias("taken")), "main", "left").where("taken is null or not whole")
+    return settled(made), settled(left.select(*made.columns))
+
+
 def grown_nodes(sets: DataFrame, trees: range, levels: int = LEVELS) -> tuple[DataFrame, DataFrame | None]:
     """The nodes in which all sets of different components are to be compared, small and large ones.
 
@@ -133,8 +155,10 @@ def grown_nodes(sets: DataFrame, trees: range, levels: int = LEVELS) -> tuple[Da
         now = settled(now.join(more, "path"))
         parts = now.groupBy("path", "component").agg(F.count("*").alias("n"))
         main = parts.groupBy("path").agg(F.max(F.struct("n", "component")).alias("main"))
-        now = settled(now.join(main, "path").select(
-            "path", "set_no", "component", F.col("main.component").alias("main"), "size", (F.col("size") - F.col("main.n")).alias("outside")))
+        now = now.join(main, "path").select(
+            "path", "set_no", "component", F.col("main.component").alias("main"), "size", (F.col("size") - F.col("main.n")).alias("outside"))
+        made, now = _whole_components(sets, now, len(trees), level)
+        large.append(made)
         if level == levels:
             large.append(now)
             break

@@ -2,7 +2,7 @@
 
 import random
 
-from keyshelf.llm.minwise_trees import near_duplicates
+from keyshelf.llm.minwise_trees import TOKENS, grown_nodes, near_duplicates
 
 
 def _grams(text, n):
@@ -62,6 +62,20 @@ def test_links_in_a_large_group_of_texts_just_below_the_bound(spark):
     assert found == {i: i - 1 if i % 10 == 5 else i for i in texts}
 
 
+def test_a_large_component_is_not_repeated_in_every_node(spark):
+    """Each set shares most tokens with all others; 80 of 800 are outside the large component."""
+    rng = random.Random(5)
+    rows = [(i, 0 if i < 720 else i, [0 if rng.random() < 0.9 else rng.randrange(1, 1 << 30) for _ in range(TOKENS)]) for i in range(800)]
+    sets = spark.createDataFrame(rows, "set_no long, component long, tokens array<int>")
+    nodes = {}
+    for part in grown_nodes(sets, range(20)):
+        for r in part.collect():
+            nodes.setdefault(r.path, set()).add(r.set_no)
+    assert sum(map(len, nodes.values())) < 3 * len(rows)
+    met = {frozenset((a, b)) for node in nodes.values() for a in node if a >= 720 for b in node if a != b}
+    assert len(met) == 80 * 720 + 80 * 79 // 2
+
+
 def test_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (None, "")], "doc_id long, text string")
     assert sorted(map(str, map(tuple, near_duplicates(docs).collect()))) == ["(4, 1, 4)", "(None, 0, None)", "(None, 1, 4)"]
