@@ -228,48 +228,60 @@ def candidates(sets: DataFrame, nodes: DataFrame, percent: int, sparse: bool) ->
     return members.select("path", "set_no", "component", "n", "sample").mapInPandas(compared, "a bigint, b bigint").distinct()
 
 
-def candidates_outside(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of a set outside the main component of a large node and any other of the node.
+def links_outside(sets: DataFrame, nodes: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Links ``a`` < ``b`` from sets outside the main component of a large node to each component they reach there.
 
-    Both sides come in blocks, so no task needs to hold a whole node.
+    Both sides come in blocks, so no task needs to hold a whole node.  Links are
+    confirmed within the block, from ``text``: a set may be nearly similar enough
+    to all of a component, and a row for each such pair would be too many.
     """
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Block after block; the rows come sorted, so one block may span two batches."""
         def rows():
             for batch in batches:
-                yield from zip(zip(batch["path"], batch["i"], batch["j"]), batch["asks"], batch["set_no"], batch["component"], batch["n"], batch["sample"])
+                yield from zip(zip(batch["path"], batch["i"], batch["j"]), *(batch[c] for c in ("asks", "set_no", "component", "n", "sample", "text")))
 
         for _, block in groupby(rows(), key=lambda row: row[0]):
-            _, asks, set_no, component, sizes, samples = zip(*block)
+            _, asks, set_no, component, sizes, samples, texts = zip(*block)
             asks, set_no, component, sizes = map(np.array, (asks, set_no, component, sizes))
             samples = np.frombuffer(b"".join(samples), dtype=np.uint8).reshape(-1, BINS)
             held = np.flatnonzero(~asks)
-            known = samples[held]
+            known, full, found = samples[held], {}, []
             for one in np.flatnonzero(asks):
-                _, fits = likeness(known, samples[one], sizes[held] + sizes[one], percent)
-                others = set_no[held[fits & (component[held] != component[one])]]
-                if len(others):
-                    yield pd.DataFrame({"a": np.minimum(others, set_no[one]), "b": np.maximum(others, set_no[one])})
+                share, fits = likeness(known, samples[one], sizes[held] + sizes[one], percent)
+                fit = np.flatnonzero(fits & (component[held] != component[one]))
+                reached, own = set(), grams(texts[one], n_words) if len(fit) else None
+                for other in held[fit[np.argsort(-share[fit], kind="stable")]]:
+                    if component[other] in reached:
+                        continue
+                    if other not in full:
+                        full[other] = grams(texts[other], n_words)
+                    if linked(own, full[other], percent):
+                        reached.add(component[other])
+                        found.append((min(set_no[one], set_no[other]), max(set_no[one], set_no[other])))
+            yield pd.DataFrame(found, columns=["a", "b"])
 
     down, across = (F.ceil(F.col(n) / BLOCK) for n in ("outside", "size"))
     own, each = (lambda n: F.pmod(F.xxhash64("set_no"), n)), (lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)))
     held = nodes.select("path", "set_no", F.lit(False).alias("asks"), each(down).alias("i"), own(across).alias("j"))
     asking = nodes.where("component != main").select("path", "set_no", F.lit(True).alias("asks"), own(down).alias("i"), each(across).alias("j"))
     block = ["path", "i", "j"]
-    members = held.unionByName(asking).join(sets.select("set_no", "component", "n", "sample"), "set_no").repartition(*block).sortWithinPartitions(*block)
-    return members.select(*block, "asks", "set_no", "component", "n", "sample").mapInPandas(compared, "a bigint, b bigint").distinct()
+    members = held.unionByName(asking).join(sets.select("set_no", "component", "n", "sample", "text"), "set_no").repartition(*block).sortWithinPartitions(*block)
+    return members.select(*block, "asks", "set_no", "component", "n", "sample", "text").mapInPandas(compared, "a bigint, b bigint").distinct()
+
+
+def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two full sets of n-grams reach the bound."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs whose full sets of n-grams reach the bound; ``texts`` holds ``set_no`` and ``text``."""
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fit = []
-            for one, other in zip(batch["one"], batch["other"]):
-                x, y = grams(one, n_words), grams(other, n_words)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                fit.append(100 * both >= percent * (len(x) + len(y) - both))
+            fit = [linked(grams(one, n_words), grams(other, n_words), percent) for one, other in zip(batch["one"], batch["other"])]
             yield batch.loc[fit, ["a", "b"]]
 
     return (pairs.join(texts.select(F.col("set_no").alias("a"), F.col("text").alias("one")), "a")
@@ -297,14 +309,18 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, trees:
 
     def links(labelled: DataFrame, trees: range, sparse: bool) -> DataFrame:
         small, large = (dealt_nodes(labelled, trees), None) if sparse else grown_nodes(labelled, trees)
-        pairs = candidates(labelled, settled(small), percent, sparse)
+        pairs = settled(candidates(labelled, settled(small), percent, sparse))
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("set_no"))
         if large is not None:
-            pairs = pairs.unionByName(candidates_outside(labelled, large, percent)).distinct()
-        pairs = settled(pairs)
-        wanted = sets.select("set_no", "id_hash", "text_hash").join(pairs.select(F.explode(F.array("a", "b")).alias("set_no")).distinct(), "set_no")
+            compared = compared.unionByName(large.select("set_no"))
+        wanted = sets.select("set_no", "id_hash", "text_hash").join(compared.distinct(), "set_no")
         hashes = ["text_hash", "id_hash"]
         texts = docs.withColumn("id_hash", F.xxhash64("doc_id")).join(wanted, hashes).dropDuplicates(hashes).select("set_no", "text")
-        return settled(confirmed(pairs, settled(texts), n_words, percent))
+        texts = settled(texts)
+        found = confirmed(pairs, texts, n_words, percent)
+        if large is not None:
+            found = found.unionByName(links_outside(labelled.join(texts, "set_no"), large, n_words, percent))
+        return settled(found)
 
     labelled, found = sets.withColumn("component", F.col("set_no")), None
     for some, sparse in (range(2), True), (range(2, 6), True), (range(trees), False):
